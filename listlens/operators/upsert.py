@@ -28,14 +28,23 @@ def as_stored(rows: DataFrame, columns: list[str]) -> DataFrame:
                        F.lit(None).cast("long").alias("_batch_id"), F.lit(None).cast("long").alias("_line_no"))
 
 
-def upsert_by_key(existing: DataFrame, incoming: DataFrame, key: str, columns: list[str]) -> DataFrame:
+def upsert_by_key(existing: DataFrame, incoming: DataFrame, key: str, columns: list[str],
+                  cluster_by: str | None = None, partitions: int | None = None) -> DataFrame:
     """One row per key: the row with the greatest order across both inputs.
 
     NULL orders sort first, so a stored row survives only when no line
     names its key.  The whole row wins, NULL fields included.
+
+    With ``cluster_by`` (a column derived from the key, such as a hash
+    bucket) rows are first clustered on it, so every output partition holds
+    whole clusters and a partitioned write produces one file per cluster.
     """
     values = [c for c in columns if c != key]
-    both = existing.select(*columns, *ORDER_COLUMNS).unionByName(incoming.select(*columns, *ORDER_COLUMNS))
-    latest = both.groupBy(key).agg(F.max(F.struct(*ORDER_COLUMNS, *values)).alias("_w"))
+    extra = [cluster_by] if cluster_by else []
+    both = existing.select(*columns, *ORDER_COLUMNS, *extra).unionByName(
+        incoming.select(*columns, *ORDER_COLUMNS, *extra))
+    if cluster_by:
+        both = both.repartition(partitions, cluster_by) if partitions else both.repartition(cluster_by)
+    latest = both.groupBy(*extra, key).agg(F.max(F.struct(*ORDER_COLUMNS, *values)).alias("_w"))
     return latest.select(key, *[F.col(f"_w.{c}").alias(c) for c in values],
-                         *[F.col(f"_w.{c}").alias(c) for c in ORDER_COLUMNS])
+                         *[F.col(f"_w.{c}").alias(c) for c in ORDER_COLUMNS], *extra)

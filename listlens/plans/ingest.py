@@ -68,13 +68,14 @@ def merge_outcomes(stored: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def apply_deliveries(table: KeyedTable, lines: DataFrame, layout: ExportLayout, quarantine: TableStore | None = None,
-                     quarantine_name: str | None = None) -> None:
+def apply_deliveries(table: KeyedTable, lines: DataFrame, layout: ExportLayout, seed: DataFrame,
+                     quarantine: TableStore | None = None, quarantine_name: str | None = None) -> None:
     """Merge the valid lines of not-yet-applied deliveries into ``table``
-    and record them; rejected lines of those deliveries go to quarantine."""
+    (starting from ``seed`` when the table does not exist yet) and record
+    them; rejected lines of those deliveries go to quarantine."""
     pending = lines.join(table.applied_deliveries(), ["batch_id", "arrived_at"], "left_anti")
     classified = classify_lines(pending, layout)
-    table.merge(with_line_order(valid_rows(classified, layout)))
+    table.merge(with_line_order(valid_rows(classified, layout)), seed=seed)
     if quarantine is not None and quarantine_name:
         quarantine.append(quarantine_name, rejected_rows(classified))
     table.record_deliveries(pending.select("batch_id", "arrived_at"))
@@ -92,12 +93,10 @@ def refresh_keyed_tables(spark: SparkSession, data_dir: str, store: TableStore)
     """Seed the store's keyed tables from the stored inputs when missing and
     apply every delivered export file to them."""
     entries, titles = list_table(store), catalog_table(store)
-    entries.seed_if_missing(lists(spark, data_dir))
-    titles.seed_if_missing(catalog(spark, data_dir))
     apply_deliveries(entries, read_input(spark, data_dir, "list_export_lines"), LIST_EXPORT,
-                     store, "list_export_rejects")
+                     lists(spark, data_dir), store, "list_export_rejects")
     apply_deliveries(titles, read_input(spark, data_dir, "catalog_export_lines"), CATALOG_EXPORT,
-                     store, "catalog_export_rejects")
+                     catalog(spark, data_dir), store, "catalog_export_rejects")
     return entries, titles
 
 
@@ -151,8 +150,8 @@ def upsert_list_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all valid list export lines into the keyed list table and return it."""
     store = session_store(spark, data_dir)
     table = list_table(store)
-    table.seed_if_missing(lists(spark, data_dir))
-    apply_deliveries(table, _list_lines(spark, data_dir), LIST_EXPORT, store, "list_export_rejects")
+    apply_deliveries(table, _list_lines(spark, data_dir), LIST_EXPORT, lists(spark, data_dir),
+                     store, "list_export_rejects")
     return table.rows()
 
 
@@ -160,6 +159,6 @@ def upsert_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all valid catalog export lines into the keyed catalog and return it."""
     store = session_store(spark, data_dir)
     table = catalog_table(store)
-    table.seed_if_missing(catalog(spark, data_dir))
-    apply_deliveries(table, _catalog_lines(spark, data_dir), CATALOG_EXPORT, store, "catalog_export_rejects")
+    apply_deliveries(table, _catalog_lines(spark, data_dir), CATALOG_EXPORT, catalog(spark, data_dir),
+                     store, "catalog_export_rejects")
     return table.rows()

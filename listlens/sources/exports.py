@@ -50,43 +50,53 @@ def distinct_lines(lines: DataFrame) -> DataFrame:
 def classify_lines(lines: DataFrame, layout: ExportLayout) -> DataFrame:
     """Every distinct line with its kind ('header', 'empty' or 'data'), and
     for data lines a rejection ``reason`` (NULL when valid) plus the typed
-    values of the layout's columns."""
-    text = strip_one_cr(F.col("line"))
-    base = distinct_lines(lines).withColumn("_text", text)
+    values of the layout's columns.
+
+    The parse runs in stages -- fields, then each column's text, then the
+    checks -- so every field is extracted once per line and the generated
+    code stays small.
+    """
+    n = len(layout.columns)
+    base = distinct_lines(lines).withColumn("_text", strip_one_cr(F.col("line")))
     headers = base.where(F.col("line_no") == 1).select(
         *DELIVERY, F.split(strip_bom(F.col("_text")), ",", -1).alias("_header"))
     joined = base.join(headers, DELIVERY, "left")
 
-    n = len(layout.columns)
     header = F.col("_header")
     header_ok = (F.size(header) == n) & (F.size(F.array_distinct(header)) == n)
     for c in layout.columns:
         header_ok = header_ok & F.array_contains(header, c)
-    fields = raw_fields(F.col("_text"))
-    values = {
-        c: field_value(F.try_element_at(fields, F.array_position(header, c).cast("int")))
-        for c in layout.columns
-    }
     kind = (F.when(F.col("line_no") == 1, "header")
             .when(F.col("_text") == "", "empty")
             .otherwise("data"))
-    reason = (F.when(header.isNull(), "no header line in this delivery")
-              .when(~header_ok, "header does not name the expected columns")
-              .when(~is_well_formed(F.col("_text")), "unclosed or misplaced quote")
-              .when(F.size(fields) != n, F.format_string(f"%d fields, expected {n}", F.size(fields))))
+    keep = [*DELIVERY, "line_no", "file_name", "exported_at", "line"]
+    staged = joined.select(
+        *keep, kind.alias("kind"), header.isNull().alias("_no_header"), header_ok.alias("_header_ok"),
+        is_well_formed(F.col("_text")).alias("_well"), raw_fields(F.col("_text")).alias("_fields"),
+        *[F.array_position(header, c).cast("int").alias(f"_pos_{c}") for c in layout.columns])
+    staged = staged.select(
+        *keep, "kind", "_no_header", "_header_ok", "_well", F.size("_fields").alias("_n"),
+        *[field_value(F.try_element_at(F.col("_fields"), F.col(f"_pos_{c}"))).alias(f"_v_{c}")
+          for c in layout.columns])
+
+    reason = (F.when(F.col("_no_header"), "no header line in this delivery")
+              .when(~F.col("_header_ok"), "header does not name the expected columns")
+              .when(~F.col("_well"), "unclosed or misplaced quote")
+              .when(F.col("_n") != n, F.format_string(f"%d fields, expected {n}", F.col("_n"))))
     for c in layout.required:
-        reason = reason.when(values[c].isNull(), f"{c} is empty")
+        reason = reason.when(F.col(f"_v_{c}").isNull(), f"{c} is empty")
     for c in layout.integers:
-        reason = reason.when(values[c].isNotNull() & ~is_integer_text(values[c]), f"{c} is not an integer")
+        v = F.col(f"_v_{c}")
+        reason = reason.when(v.isNotNull() & ~is_integer_text(v), f"{c} is not an integer")
     typed = [
-        (values[c].try_cast("bigint") if c in layout.integers else values[c]).alias(c) for c in layout.columns
+        (F.col(f"_v_{c}").try_cast("bigint") if c in layout.integers else F.col(f"_v_{c}")).alias(c)
+        for c in layout.columns
     ]
-    return joined.select(
-        *DELIVERY, "line_no", "file_name", "exported_at", "line",
-        kind.alias("kind"),
-        F.when(kind == "data", reason).alias("reason"),
-        *typed,
-    )
+    # The outcome leaves through a one-row generator: a later filter on
+    # ``reason`` then stays above it instead of being pushed down and
+    # inlining the whole parse once per reference.
+    outcome = F.struct(F.col("kind").alias("kind"), F.when(F.col("kind") == "data", reason).alias("reason"), *typed)
+    return staged.select(*keep, F.inline(F.array(outcome)))
 
 
 def valid_rows(classified: DataFrame, layout: ExportLayout) -> DataFrame:

@@ -43,36 +43,39 @@ class KeyedTable:
         """The table with its public columns."""
         return self.store.read(self.name).select(*self.columns)
 
-    def seed(self, rows: DataFrame) -> None:
-        """Store ``rows`` as the starting state (ordered before any line)."""
-        stored = as_stored(rows, self.columns).withColumn(BUCKET, self._bucket())
-        (stored.write.format(self.store.fmt).mode("overwrite").partitionBy(BUCKET)
-         .save(self.store.path(self.name)))
-
-    def seed_if_missing(self, rows: DataFrame) -> None:
-        if not self.exists():
-            self.seed(rows)
-
     def applied_deliveries(self) -> DataFrame:
         return self.store.read_or_empty(f"{self.name}_deliveries", DELIVERIES)
 
-    def merge(self, incoming: DataFrame, touched_only: bool = False) -> None:
-        """Upsert ``incoming`` (public columns plus the order columns)."""
+    def merge(self, incoming: DataFrame, seed: DataFrame | None = None) -> None:
+        """Upsert ``incoming`` (public columns plus the order columns).
+
+        A missing table starts from ``seed`` (rows ordered before any line),
+        written together with the first merge.  An existing table has only
+        the buckets the incoming rows touch read, merged and overwritten.
+        """
         incoming = incoming.select(*self.columns, *ORDER_COLUMNS).withColumn(BUCKET, self._bucket())
-        current = self.store.read(self.name)
-        if touched_only:
+        fmt = self.store.fmt
+        target = self.store.path(self.name)
+        existed = self.exists()
+        if existed:
             # At most ``buckets`` small integers come back to the driver.
             touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
             if not touched:
                 return
-            current = current.where(F.col(BUCKET).isin(touched))
-        merged = upsert_by_key(current, incoming, self.key, self.columns).withColumn(BUCKET, self._bucket())
-        staging = f"{self.store.root}/_staging/{self.name}"
-        fmt = self.store.fmt
-        merged.write.format(fmt).mode("overwrite").partitionBy(BUCKET).save(staging)
-        staged = self.store.spark.read.format(fmt).load(staging)
-        (staged.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(BUCKET).save(self.store.path(self.name)))
+            current = self.store.read(self.name).where(F.col(BUCKET).isin(touched))
+        elif seed is not None:
+            current = as_stored(seed, self.columns).withColumn(BUCKET, self._bucket())
+        else:
+            raise ValueError(f"keyed table {self.name} does not exist and no seed rows were given")
+        merged = upsert_by_key(current, incoming, self.key, self.columns, cluster_by=BUCKET, partitions=self.buckets)
+        if existed:
+            staging = f"{self.store.root}/_staging/{self.name}"
+            merged.write.format(fmt).mode("overwrite").partitionBy(BUCKET).save(staging)
+            staged = self.store.spark.read.format(fmt).load(staging)
+            (staged.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
+             .partitionBy(BUCKET).save(target))
+        else:
+            merged.write.format(fmt).mode("overwrite").partitionBy(BUCKET).save(target)
 
     def record_deliveries(self, deliveries: DataFrame) -> None:
         self.store.append(f"{self.name}_deliveries", deliveries.select("batch_id", "arrived_at").distinct())
