@@ -200,7 +200,7 @@ def studio_portfolio_analysis(spark: SparkSession, data_dir: str, studio: str |
     return run_analysis(store, lists(spark, data_dir), titles, "genre_analysis", studio)
 
 
-# ----------------------------------------------------------- reference SQL
+# ----------------------------------------------------------- expected-result SQL
 
 GENDER_ANALYSIS_SQL = f"""WITH {USERS_CTE}
 SELECT gender, CAST(CAST(count(*) AS DOUBLE) / (SELECT count(*) FROM users) * 100 AS FLOAT) AS percentage

@@ -160,7 +160,7 @@ def mean_score_per_user(spark: SparkSession, data_dir: str) -> DataFrame:
     return mean_score_per_user_plan(lists(spark, data_dir))
 
 
-# ----------------------------------------------------------- reference SQL
+# ----------------------------------------------------------- expected-result SQL
 
 DEDUP_USERS_SQL = f"WITH {USERS_CTE} SELECT user_id, gender, age, entries FROM users"
 

@@ -17,7 +17,7 @@ def catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_input(spark, data_dir, "anime_catalog")
 
 
-# Reference SQL (DuckDB) for one row per user: attributes from the user's
+# Expected-result SQL (DuckDB) for one row per user: attributes from the user's
 # lowest-id row, all NULL user_id rows forming one user.
 USERS_CTE = """
 users AS (
@@ -28,7 +28,7 @@ users AS (
     FROM anime_lists) WHERE rn = 1
 )"""
 
-# Reference SQL (DuckDB) splitting genre text into tokens, one row per
+# Expected-result SQL (DuckDB) splitting genre text into tokens, one row per
 # occurrence, with the same separator as the Spark plans.
 TOKENS_CTE = r"""
 tokens AS (

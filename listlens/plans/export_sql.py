@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB) for the export-file jobs.
+"""Expected-result SQL (DuckDB) for the export-file jobs.
 
 The same parsing rules as :mod:`listlens.sources.exports`, written as SQL
 so tests can compare the Spark plans with an independent engine.  Each

@@ -90,7 +90,7 @@ def refresh_all_analyses(spark: SparkSession, data_dir: str) -> DataFrame:
     return refresh(spark, data_dir, session_store(spark, data_dir))
 
 
-# ----------------------------------------------------------- reference SQL
+# ----------------------------------------------------------- expected-result SQL
 
 RUN_ANALYSIS_REQUESTS_SQL = """
 SELECT request_id,

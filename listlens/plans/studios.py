@@ -67,7 +67,7 @@ def studio_audience_gender(spark: SparkSession, data_dir: str) -> DataFrame:
     return studio_audience(lists(spark, data_dir), catalog(spark, data_dir))
 
 
-# ----------------------------------------------------------- reference SQL
+# ----------------------------------------------------------- expected-result SQL
 
 STUDIO_NAME_VARIANTS_SQL = r"""
 WITH per_text AS (

@@ -207,7 +207,7 @@ def title_mean_age(spark: SparkSession, data_dir: str) -> DataFrame:
     return mean_audience_age(lists(spark, data_dir))
 
 
-# ----------------------------------------------------------- reference SQL
+# ----------------------------------------------------------- expected-result SQL
 
 ENTRIES_PER_TITLE_SQL = "SELECT anime_id, count(*) AS entries FROM anime_lists GROUP BY anime_id"
 

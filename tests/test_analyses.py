@@ -1,4 +1,4 @@
-"""The seven stored analyses against their reference SQL and hand-built rows."""
+"""The seven stored analyses against their expected-result SQL and hand-built rows."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ CASES = [
 
 @pytest.mark.parametrize("name,job,sql", CASES, ids=[c[0] for c in CASES])
 @pytest.mark.parametrize("which", ["sf001", "odd"])
-def test_matches_reference_sql(spark, request, which, name, job, sql):
+def test_matches_expected_sql(spark, request, which, name, job, sql):
     data_dir = request.getfixturevalue(which)
     assert_matches_sql(job(spark, data_dir), sql, data_dir)
 

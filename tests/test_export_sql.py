@@ -1,4 +1,4 @@
-"""Export jobs against the independent DuckDB reference SQL."""
+"""Export jobs against the independent DuckDB expected-result SQL."""
 
 from __future__ import annotations
 
