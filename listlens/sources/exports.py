@@ -43,8 +43,10 @@ CATALOG_EXPORT = ExportLayout(columns=tuple(CATALOG_COLUMNS), integers=("anime_i
 
 
 def distinct_lines(lines: DataFrame) -> DataFrame:
-    """Drop copies: rows equal in batch, arrival and line number."""
-    return lines.dropDuplicates(["batch_id", "arrived_at", "line_no"])
+    """Drop copies: rows equal in batch, arrival and line number are
+    identical copies, so a hash aggregation over whole rows removes them
+    (with a partial step, and without sorting the lines)."""
+    return lines.distinct()
 
 
 def classify_lines(lines: DataFrame, layout: ExportLayout) -> DataFrame:
@@ -135,17 +137,17 @@ def manifest(classified: DataFrame, with_header: bool = False) -> DataFrame:
     the batch arrived before (redelivery) and whether a file exported later
     had already arrived (late)."""
     is_data = F.col("kind") == "data"
-    aggs = [
-        F.min("file_name").alias("file_name"),
-        F.min("exported_at").alias("exported_at"),
+    # File name and export time are the same on every line of a delivery, so
+    # they group with it; every aggregate is then hash-based.
+    per_delivery = classified.groupBy(*DELIVERY, "file_name", "exported_at").agg(
         F.count_if(is_data).alias("data_lines"),
         F.count_if(is_data & F.col("reason").isNull()).alias("valid_lines"),
         F.count_if(is_data & F.col("reason").isNotNull()).alias("rejected_lines"),
-    ]
+    )
     if with_header:
-        header_text = strip_bom(strip_one_cr(F.col("line")))
-        aggs.append(F.max(F.when(F.col("kind") == "header", header_text)).alias("header"))
-    per_delivery = classified.groupBy(*DELIVERY).agg(*aggs)
+        headers = classified.where(F.col("kind") == "header").select(
+            *DELIVERY, strip_bom(strip_one_cr(F.col("line"))).alias("header"))
+        per_delivery = per_delivery.join(headers, DELIVERY, "left")
     first_arrival = F.min("arrived_at").over(Window.partitionBy("batch_id"))
     per_delivery = per_delivery.withColumn("redelivery", first_arrival < F.col("arrived_at"))
     per_delivery = max_of_strictly_earlier(per_delivery, "arrived_at", "exported_at", "_prior_export")
