@@ -10,13 +10,13 @@ failure changes nothing:
 
 * keyed upserts keep each row's application order, so re-merging the same
   lines is a no-op (:mod:`listlens.sources.keyed`);
-* quarantined lines, counted-line keys and partial counts are written to a
-  folder of their own per epoch, in overwrite mode;
+* quarantined lines, header lines, counted-line keys and partial counts are
+  written to a folder of their own per epoch, in overwrite mode;
 * "seen before" checks look only at epochs strictly before the current one.
 
-A delivery's header line (line 1) is kept in a small state table, so data
-lines bind to their header even when a micro-batch boundary falls inside a
-delivery; data lines whose header has not arrived yet wait in a pending table.
+A delivery's header line (line 1) is kept in the store, so data lines bind
+to their header even when a micro-batch boundary falls inside a delivery;
+data lines whose header has not arrived yet wait in a pending table.
 """
 
 from __future__ import annotations
@@ -47,27 +47,29 @@ def export_line_stream(spark: SparkSession, folder: str, file_glob: str = "*.par
 
 
 class BatchBinder:
-    """Header and pending-line state of one stream, kept in a store."""
+    """Header and pending-line state of one stream, kept in a store.
+
+    Header lines are written once per epoch (one row per delivery); lines
+    still waiting for their header are a small table replaced each batch.
+    """
 
     def __init__(self, store: TableStore, prefix: str, layout: ExportLayout):
         self.store = store
         self.prefix = prefix
         self.layout = layout
 
-    def classify(self, batch: DataFrame) -> DataFrame:
-        """Classify the batch's lines together with the known headers and the
-        lines still waiting for theirs."""
-        headers = self.store.read_or_empty(f"{self.prefix}_headers", EXPORT_LINES)
+    def classify(self, batch: DataFrame, epoch: int) -> DataFrame:
+        """Classify the batch's lines together with the headers of earlier
+        epochs and the lines still waiting for theirs."""
+        headers = read_epochs(self.store, f"{self.prefix}_headers", EXPORT_LINES, before=epoch).select(*LINE_COLUMNS)
         pending = self.store.read_or_empty(f"{self.prefix}_pending", EXPORT_LINES)
         lines = batch.select(*LINE_COLUMNS).unionByName(headers).unionByName(pending)
         return classify_lines(lines, self.layout)
 
-    def commit(self, batch: DataFrame, classified: DataFrame) -> None:
+    def commit(self, batch: DataFrame, classified: DataFrame, epoch: int) -> None:
         """Remember this batch's headers and the lines still lacking one."""
-        headers = self.store.read_or_empty(f"{self.prefix}_headers", EXPORT_LINES)
-        new_headers = batch.where(F.col("line_no") == 1).select(*LINE_COLUMNS)
-        self.store.replace(f"{self.prefix}_headers", headers.unionByName(new_headers).dropDuplicates(
-            ["batch_id", "arrived_at", "line_no"]))
+        write_epoch(self.store, f"{self.prefix}_headers", epoch,
+                    batch.where(F.col("line_no") == 1).select(*LINE_COLUMNS))
         waiting = classified.where(F.col("reason") == NO_HEADER).select(*LINE_COLUMNS)
         self.store.replace(f"{self.prefix}_pending", waiting)
 
@@ -118,10 +120,10 @@ def upsert_handler(table: KeyedTable, layout: ExportLayout, seed: DataFrame, bin
 
     def handle(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
-        classified = binder.classify(batch).persist()
+        classified = binder.classify(batch, epoch).persist()
         table.merge(with_line_order(valid_rows(classified, layout)), seed=seed)
         quarantine(store, rejects_name, epoch, classified)
-        binder.commit(batch, classified)
+        binder.commit(batch, classified, epoch)
         if after is not None:
             after(epoch)
         classified.unpersist()
@@ -146,13 +148,13 @@ def title_line_count_handler(store: TableStore, layout: ExportLayout, binder: Ba
 
     def handle(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
-        classified = binder.classify(batch).where(F.col("kind") == "data").persist()
+        classified = binder.classify(batch, epoch).where(F.col("kind") == "data").persist()
         decided = classified.where(F.col("reason").isNull() | (F.col("reason") != NO_HEADER))
         fresh = newly_counted(store, f"{prefix}_counted", epoch, decided).persist()
         write_epoch(store, f"{prefix}_counted", epoch, fresh.select("batch_id", "line_no"))
         per_title = fresh.where(F.col("reason").isNull()).groupBy("anime_id").agg(F.count(F.lit(1)).alias("lines"))
         write_epoch(store, f"{prefix}_counts", epoch, per_title)
-        binder.commit(batch, classified)
+        binder.commit(batch, classified, epoch)
         fresh.unpersist()
         classified.unpersist()
         batch.unpersist()
@@ -187,7 +189,7 @@ def hourly_count_handler(store: TableStore, layout: ExportLayout, binder: BatchB
         on_time = judged.where(~late).select(*DELIVERY, "exported_at")
         write_epoch(store, f"{prefix}_deliveries", epoch, deliveries)
 
-        classified = binder.classify(batch).persist()
+        classified = binder.classify(batch, epoch).persist()
         lines = classified.where(F.col("reason").isNull() | (F.col("reason") != NO_HEADER))
         lines = lines.where(F.col("kind") != "empty").join(on_time.select(*DELIVERY), DELIVERY, "left_semi")
         fresh = newly_counted(store, f"{prefix}_counted", epoch, lines).persist()
@@ -196,7 +198,7 @@ def hourly_count_handler(store: TableStore, layout: ExportLayout, binder: BatchB
         per_file = fresh.groupBy("batch_id").agg(
             F.date_trunc("hour", F.min("exported_at")).alias("hour"), F.count_if(valid).alias("valid_lines"))
         write_epoch(store, f"{prefix}_hours", epoch, per_file)
-        binder.commit(batch, classified)
+        binder.commit(batch, classified, epoch)
         fresh.unpersist()
         classified.unpersist()
         batch.unpersist()

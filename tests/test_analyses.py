@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import Row
 
-from conftest import assert_matches_sql, assert_same_rows, rows_of
+from support import assert_matches_sql, assert_same_rows, rows_of
 from listlens.plans import analyses as A
 from listlens.sources.schemas import ANIME_CATALOG, ANIME_LISTS
 from listlens.sources.tables import TableStore

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import rows_of
+from support import rows_of
 from listlens.sources.csv_files import create_source_tables, load_batch, read_catalog_csv, read_list_csv
 from listlens.sources.tables import TableStore
 

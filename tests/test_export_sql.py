@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import assert_matches_sql
+from support import assert_matches_sql
 from listlens.plans import export_sql as X
 from listlens.plans import ingest, jobs
 from listlens.sources.tables import TableStore

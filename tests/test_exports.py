@@ -9,7 +9,7 @@ from datetime import timezone
 import pandas as pd
 import pytest
 
-from conftest import rows_of
+from support import rows_of
 from listlens.plans import ingest
 from listlens.sources.exports import CATALOG_EXPORT, LIST_EXPORT
 

@@ -6,7 +6,7 @@ from __future__ import annotations
 
 import pytest
 
-from conftest import rows_of
+from support import rows_of
 from listlens.plans import analyses as A
 from listlens.plans import audience as U
 from listlens.plans import genres as G

@@ -6,7 +6,7 @@ import math
 
 import pytest
 
-from conftest import assert_matches_sql, duck, rows_of
+from support import assert_matches_sql, duck, rows_of
 from listlens.plans import jobs, sketches
 from listlens.plans.analyses import GENDER_ANALYSIS_SQL, GENRE_ANALYSIS_SQL
 from listlens.sources.tables import TableStore
