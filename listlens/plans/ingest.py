@@ -81,11 +81,19 @@ def apply_deliveries(table: KeyedTable, lines: DataFrame, layout: ExportLayout,
     table.record_deliveries(pending.select("batch_id", "arrived_at"))
 
 
+# Hash buckets of the keyed tables.  A merge handles one bucket per task, so
+# size it for about 1 GB per bucket (the setting is read when a table is
+# first created; changing it later needs a rewrite).
+BUCKETS_SETTING = "listlens.keyed.buckets"
+
+
 def list_table(store: TableStore) -> KeyedTable:
-    return KeyedTable(store, "anime_lists", "id", LIST_COLUMNS)
+    buckets = int(store.spark.conf.get(BUCKETS_SETTING, "64"))
+    return KeyedTable(store, "anime_lists", "id", LIST_COLUMNS, buckets=buckets)
 
 
 def catalog_table(store: TableStore) -> KeyedTable:
+    # The catalog is bounded (tens of thousands of titles): a few buckets suffice.
     return KeyedTable(store, "anime_catalog", "anime_id", CATALOG_COLUMNS, buckets=8)
 
 
