@@ -43,6 +43,14 @@ class KeyedTable:
         """The table with its public columns."""
         return self.store.read(self.name).select(*self.columns)
 
+    def rows_for(self, keys: DataFrame) -> DataFrame:
+        """Current rows of the given keys, reading only their buckets."""
+        keyed = keys.select(self.key).distinct().withColumn(BUCKET, self._bucket())
+        # At most ``buckets`` small integers come back to the driver.
+        touched = [r[0] for r in keyed.select(BUCKET).distinct().collect()]
+        stored = self.store.read(self.name).where(F.col(BUCKET).isin(touched))
+        return stored.join(keyed.select(self.key), self.key, "left_semi").select(*self.columns)
+
     def applied_deliveries(self) -> DataFrame:
         return self.store.read_or_empty(f"{self.name}_deliveries", DELIVERIES)
 

@@ -56,8 +56,11 @@ class TableStore:
         return f"{self.root}/_staging/{name}"
 
     def exists(self, name: str) -> bool:
+        return self.exists_path(self.path(name))
+
+    def exists_path(self, path: str) -> bool:
         try:
-            self.spark.read.format(self.fmt).options(**self.options).load(self.path(name)).schema
+            self.spark.read.format(self.fmt).options(**self.options).load(path).schema
             return True
         except AnalysisException:
             return False

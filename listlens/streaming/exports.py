@@ -132,6 +132,59 @@ def upsert_handler(table: KeyedTable, layout: ExportLayout, seed: DataFrame, bin
     return handle
 
 
+def counted_upsert_handler(table: KeyedTable, layout: ExportLayout, seed: DataFrame, binder: BatchBinder,
+                           rejects_name: str, count_by: str, prefix: str,
+                           after: Callable[[int], None] | None = None):
+    """Like :func:`upsert_handler`, and also keeps the table's row count per
+    ``count_by`` value current without rescanning the table.
+
+    The first batch stores the counts of the starting table.  Each batch
+    then records the before-image of the rows whose keys it touches (read
+    from their buckets only, and reused if the batch is replayed), merges,
+    and writes the count changes between before- and after-image to its
+    epoch folder.  Current counts are the starting counts plus all changes.
+    """
+    store = table.store
+    key = table.key
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        batch = batch.persist()
+        classified = binder.classify(batch, epoch).persist()
+        incoming = with_line_order(valid_rows(classified, layout)).persist()
+        existed = table.exists()
+        if not store.exists(f"{prefix}_base"):
+            start = table.rows() if existed else seed
+            store.replace(f"{prefix}_base", start.groupBy(count_by).agg(F.count(F.lit(1)).alias("rows")))
+        keys = incoming.select(key).distinct()
+        if not store.exists_path(epoch_path(store, f"{prefix}_before", epoch)):
+            before = table.rows_for(keys) if existed else seed.join(keys, key, "left_semi")
+            write_epoch(store, f"{prefix}_before", epoch, before.select(key, count_by))
+        before = store.spark.read.format(store.fmt).load(epoch_path(store, f"{prefix}_before", epoch))
+        table.merge(incoming, seed=seed)
+        now = table.rows_for(keys)
+        change = (now.groupBy(count_by).agg(F.count(F.lit(1)).alias("rows"))
+                  .unionByName(before.groupBy(count_by).agg((-F.count(F.lit(1))).alias("rows")))
+                  .groupBy(count_by).agg(F.sum("rows").alias("rows")))
+        write_epoch(store, f"{prefix}_changes", epoch, change)
+        quarantine(store, rejects_name, epoch, classified)
+        binder.commit(batch, classified, epoch)
+        if after is not None:
+            after(epoch)
+        incoming.unpersist()
+        classified.unpersist()
+        batch.unpersist()
+
+    return handle
+
+
+def current_counts(store: TableStore, prefix: str, count_by: str, count_type: str = "long") -> DataFrame:
+    """Starting counts plus every recorded change, values with no rows dropped."""
+    base = store.read(f"{prefix}_base").select(count_by, "rows")
+    changes = read_epochs(store, f"{prefix}_changes", f"{count_by} {count_type}, rows long").select(count_by, "rows")
+    total = base.unionByName(changes).groupBy(count_by).agg(F.sum("rows").alias("rows"))
+    return total.where(F.col("rows") > 0)
+
+
 # ------------------------------------------------------- counted file lines
 
 COUNTED_KEYS = "batch_id long, line_no long"

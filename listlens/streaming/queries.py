@@ -9,14 +9,20 @@ and returns its result.  Running a job again resumes from its checkpoint.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from listlens.operators.lookup import GENRE_NOT_FOUND, lookup_with_default
+from listlens.operators.ranking import top_by_count
 from listlens.plans.analyses import run_analysis
 from listlens.plans.common import catalog, lists
 from listlens.plans.ingest import catalog_table, list_table
 from listlens.sources.exports import CATALOG_EXPORT, LIST_EXPORT
-from listlens.sources.tables import TableStore, session_store
+from listlens.sources.schemas import RESULT_SCHEMAS
+from listlens.sources.tables import TableStore, conform, session_store
 from listlens.streaming.exports import (
     BatchBinder,
+    counted_upsert_handler,
+    current_counts,
     export_line_stream,
     hourly_count_handler,
     hourly_totals,
@@ -116,6 +122,34 @@ def stream_gender_share(spark: SparkSession, data_dir: str) -> DataFrame:
     return _kept_current(spark, data_dir, "stream_gender_share", "gender_analysis")
 
 
+def top_title_genre_stream(spark: SparkSession, source: str, store: TableStore, seed: DataFrame, titles: DataFrame,
+                           job: str = "stream_top_title_genre", file_glob: str = LIST_FILES,
+                           max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream list export files into the keyed list table and keep
+    anime_genre_analysis current from per-title row counts maintained by
+    change records, so no micro-batch rescans or reshuffles the whole table."""
+    table = list_table(store)
+    binder = BatchBinder(store, f"{job}_state", LIST_EXPORT)
+    prefix = f"{job}_counts"
+
+    def refresh(epoch: int | None = None) -> None:
+        counts = current_counts(store, prefix, "anime_id").withColumnRenamed("rows", "entries")
+        top = top_by_count(counts, "anime_id", "entries", 1).select("anime_id")
+        result = lookup_with_default(top, titles, "anime_id", "genre", GENRE_NOT_FOUND, name="anime_genre",
+                                     bounded_keys=True)
+        store.replace("anime_genre_analysis", conform(result, RESULT_SCHEMAS["anime_genre_analysis"]))
+
+    handler = counted_upsert_handler(table, LIST_EXPORT, seed, binder, f"{job}_rejects", "anime_id", prefix,
+                                     after=refresh)
+    run_stream(export_line_stream(spark, source, file_glob, max_files_per_trigger), handler, _checkpoint(store, job))
+    if not store.exists(f"{prefix}_base"):
+        start = table.rows() if table.exists() else seed
+        store.replace(f"{prefix}_base", start.groupBy("anime_id").agg(F.count(F.lit(1)).alias("rows")))
+    refresh()
+    return store.read("anime_genre_analysis")
+
+
 def stream_top_title_genre(spark: SparkSession, data_dir: str) -> DataFrame:
     """anime_genre_analysis kept current as export files update the list table."""
-    return _kept_current(spark, data_dir, "stream_top_title_genre", "anime_genre_analysis")
+    store = session_store(spark, data_dir)
+    return top_title_genre_stream(spark, data_dir, store, lists(spark, data_dir), catalog(spark, data_dir))
