@@ -27,6 +27,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listlens.operators.dedup import users
 from listlens.operators.upsert import with_line_order
 from listlens.sources.exports import DELIVERY, ExportLayout, classify_lines, max_of_strictly_earlier, valid_rows
 from listlens.sources.keyed import KeyedTable
@@ -177,6 +178,59 @@ def counted_upsert_handler(table: KeyedTable, layout: ExportLayout, seed: DataFr
     return handle
 
 
+def user_count_handler(table: KeyedTable, layout: ExportLayout, seed: DataFrame, binder: BatchBinder,
+                       rejects_name: str, attribute: str, prefix: str,
+                       after: Callable[[int], None] | None = None):
+    """Upsert handler that keeps the number of users per value of a user
+    attribute current (the attribute of each user's lowest-id row).
+
+    Only users touched by the batch can change: those of the rows being
+    replaced and those named by the incoming lines.  Their attribute counts
+    are taken from the table restricted to them before the merge (stored
+    per epoch and reused if the batch is replayed) and again after it; the
+    difference is the batch's change.  No micro-batch reshuffles the table.
+    """
+    store = table.store
+    key = table.key
+
+    def counts_of(rows: DataFrame, affected: DataFrame) -> DataFrame:
+        mine = rows.join(affected, rows["user_id"].eqNullSafe(affected["_uid"]), "left_semi")
+        return users(mine).groupBy(attribute).agg(F.count(F.lit(1)).alias("rows"))
+
+    def handle(batch: DataFrame, epoch: int) -> None:
+        batch = batch.persist()
+        classified = binder.classify(batch, epoch).persist()
+        incoming = with_line_order(valid_rows(classified, layout)).persist()
+        existed = table.exists()
+        current = table.rows() if existed else seed
+        if not store.exists(f"{prefix}_base"):
+            store.replace(f"{prefix}_base", users(current).groupBy(attribute).agg(F.count(F.lit(1)).alias("rows")))
+        keys = incoming.select(key).distinct()
+        before_path = epoch_path(store, f"{prefix}_before", epoch)
+        if not store.exists_path(before_path):
+            replaced = table.rows_for(keys) if existed else current.join(keys, key, "left_semi")
+            affected = replaced.select("user_id").unionByName(incoming.select("user_id")).distinct()
+            write_epoch(store, f"{prefix}_users", epoch, affected)
+            write_epoch(store, f"{prefix}_before", epoch, counts_of(current, affected.withColumnRenamed("user_id", "_uid")))
+        affected = store.spark.read.format(store.fmt).load(epoch_path(store, f"{prefix}_users", epoch))
+        affected = affected.withColumnRenamed("user_id", "_uid")
+        before = store.spark.read.format(store.fmt).load(before_path)
+        table.merge(incoming, seed=seed)
+        now = counts_of(table.rows(), affected)
+        change = (now.unionByName(before.select(attribute, (-F.col("rows")).alias("rows")))
+                  .groupBy(attribute).agg(F.sum("rows").alias("rows")))
+        write_epoch(store, f"{prefix}_changes", epoch, change)
+        quarantine(store, rejects_name, epoch, classified)
+        binder.commit(batch, classified, epoch)
+        if after is not None:
+            after(epoch)
+        incoming.unpersist()
+        classified.unpersist()
+        batch.unpersist()
+
+    return handle
+
+
 def current_counts(store: TableStore, prefix: str, count_by: str, count_type: str = "long") -> DataFrame:
     """Starting counts plus every recorded change, values with no rows dropped."""
     base = store.read(f"{prefix}_base").select(count_by, "rows")

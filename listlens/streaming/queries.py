@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listlens.operators.counting import percent_of_total
+from listlens.operators.dedup import users
 from listlens.operators.lookup import GENRE_NOT_FOUND, lookup_with_default
 from listlens.operators.ranking import top_by_count
-from listlens.plans.analyses import run_analysis
 from listlens.plans.common import catalog, lists
 from listlens.plans.ingest import catalog_table, list_table
 from listlens.sources.exports import CATALOG_EXPORT, LIST_EXPORT
@@ -22,6 +23,7 @@ from listlens.sources.tables import TableStore, conform, session_store
 from listlens.streaming.exports import (
     BatchBinder,
     counted_upsert_handler,
+    user_count_handler,
     current_counts,
     export_line_stream,
     hourly_count_handler,
@@ -103,23 +105,34 @@ def stream_hourly_export_counts(spark: SparkSession, data_dir: str) -> DataFrame
     return count_hourly_lines_stream(spark, data_dir, session_store(spark, data_dir))
 
 
-def _kept_current(spark: SparkSession, data_dir: str, job: str, analysis: str) -> DataFrame:
-    store = session_store(spark, data_dir)
-    titles = catalog(spark, data_dir)
+def gender_share_stream(spark: SparkSession, source: str, store: TableStore, seed: DataFrame,
+                        job: str = "stream_gender_share", file_glob: str = LIST_FILES,
+                        max_files_per_trigger: int | None = None) -> DataFrame:
+    """Stream list export files into the keyed list table and keep
+    gender_analysis current from users-per-gender counts that each
+    micro-batch changes only for the users it touches."""
+    table = list_table(store)
+    binder = BatchBinder(store, f"{job}_state", LIST_EXPORT)
+    prefix = f"{job}_counts"
 
-    def refresh(table):
-        run_analysis(store, table.rows(), titles, analysis)
+    def refresh(epoch: int | None = None) -> None:
+        counts = current_counts(store, prefix, "gender", "string").withColumnRenamed("rows", "users")
+        shares = percent_of_total(counts, "users").select("gender", F.col("percentage").cast("float"))
+        store.replace("gender_analysis", conform(shares, RESULT_SCHEMAS["gender_analysis"]))
 
-    table = ingest_list_stream(spark, data_dir, store, lists(spark, data_dir), job=job, after=refresh)
-    # Once more at the end, so the table is current even when this run found
-    # no new files and another job replaced it meanwhile.
-    refresh(table)
-    return store.read(analysis)
+    handler = user_count_handler(table, LIST_EXPORT, seed, binder, f"{job}_rejects", "gender", prefix,
+                                 after=refresh)
+    run_stream(export_line_stream(spark, source, file_glob, max_files_per_trigger), handler, _checkpoint(store, job))
+    if not store.exists(f"{prefix}_base"):
+        start = table.rows() if table.exists() else seed
+        store.replace(f"{prefix}_base", users(start).groupBy("gender").agg(F.count(F.lit(1)).alias("rows")))
+    refresh()
+    return store.read("gender_analysis")
 
 
 def stream_gender_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """gender_analysis kept current as export files update the list table."""
-    return _kept_current(spark, data_dir, "stream_gender_share", "gender_analysis")
+    return gender_share_stream(spark, data_dir, session_store(spark, data_dir), lists(spark, data_dir))
 
 
 def top_title_genre_stream(spark: SparkSession, source: str, store: TableStore, seed: DataFrame, titles: DataFrame,
