@@ -56,6 +56,7 @@ def ingest_list_stream(spark: SparkSession, source: str, store: TableStore, seed
 def ingest_catalog_stream(spark: SparkSession, source: str, store: TableStore, seed: DataFrame,
                           job: str = "stream_catalog_ingest", file_glob: str = CATALOG_FILES,
                           max_files_per_trigger: int | None = None):
+    """Stream catalog export files from ``source`` into the store's keyed catalog."""
     table = catalog_table(store)
     binder = BatchBinder(store, f"{job}_state", CATALOG_EXPORT)
     handler = upsert_handler(table, CATALOG_EXPORT, seed, binder, f"{job}_rejects")
@@ -65,6 +66,7 @@ def ingest_catalog_stream(spark: SparkSession, source: str, store: TableStore, s
 
 def count_title_lines_stream(spark: SparkSession, source: str, store: TableStore, job: str = "stream_title_line_counts",
                              file_glob: str = LIST_FILES, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Valid exported lines per title, each (batch, line) counted once across deliveries."""
     binder = BatchBinder(store, f"{job}_state", LIST_EXPORT)
     handler = title_line_count_handler(store, LIST_EXPORT, binder, job)
     run_stream(export_line_stream(spark, source, file_glob, max_files_per_trigger), handler, _checkpoint(store, job))
@@ -74,6 +76,7 @@ def count_title_lines_stream(spark: SparkSession, source: str, store: TableStore
 def count_hourly_lines_stream(spark: SparkSession, source: str, store: TableStore,
                               job: str = "stream_hourly_export_counts", file_glob: str = LIST_FILES,
                               max_files_per_trigger: int | None = None) -> DataFrame:
+    """Valid exported lines and files per export hour, deliveries over a day late dropped."""
     binder = BatchBinder(store, f"{job}_state", LIST_EXPORT)
     handler = hourly_count_handler(store, LIST_EXPORT, binder, job)
     run_stream(export_line_stream(spark, source, file_glob, max_files_per_trigger), handler, _checkpoint(store, job))
