@@ -5,7 +5,8 @@ builds a small sketch of its rows and only sketches cross the shuffle, so
 memory per task is bounded whatever the data size and however skewed the
 keys.
 
-* distinct users -- HyperLogLog++ (``approx_count_distinct``), 1% standard error;
+* distinct users -- HyperLogLog (``hll_sketch_agg``), which keeps exact coupon
+  lists while a group is small and has about 0.8% standard error beyond;
 * median score   -- Greenwald-Khanna quantile summary (``percentile_approx``);
 * heavy titles   -- frequent-items sketch (``approx_top_k``) in one pass.
 """
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 
 from listlens.plans.common import lists
 
-# Relative standard deviation of the distinct-count sketches.
-DISTINCT_RSD = 0.01
+# log2 of the number of HLL buckets: 2^14 buckets, about 0.8% standard error.
+HLL_LG_K = 14
 # Accuracy of the quantile summary: rank error about n / 10000.
 QUANTILE_ACCURACY = 10000
 # Titles with at least 1% of rows are at most 100; those with at least 0.9%
@@ -28,13 +29,18 @@ HEAVY_CANDIDATES = 111
 HEAVY_TRACKED = 10000
 
 
+def distinct_estimate(col: str):
+    """Estimated number of distinct non-NULL values of ``col`` in a group."""
+    return F.hll_sketch_estimate(F.hll_sketch_agg(col, HLL_LG_K))
+
+
 def users_by_gender_estimate(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("gender").agg(F.approx_count_distinct("user_id", DISTINCT_RSD).alias("users"))
+    return entries.groupBy("gender").agg(distinct_estimate("user_id").alias("users"))
 
 
 def users_per_title_estimate(entries: DataFrame) -> DataFrame:
     listed = entries.where(F.col("anime_id").isNotNull())
-    return listed.groupBy("anime_id").agg(F.approx_count_distinct("user_id", DISTINCT_RSD).alias("users"))
+    return listed.groupBy("anime_id").agg(distinct_estimate("user_id").alias("users"))
 
 
 def median_score_estimate(entries: DataFrame) -> DataFrame:
