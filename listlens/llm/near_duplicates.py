@@ -3,8 +3,8 @@
 1. Documents with equal sets form classes; one document stands for each class.
 2. Two sets that are similar enough share an element among the first fifth of each in any common order.  Elements that
    few documents hold come first in that order, so common passages rarely bring documents together.
-3. Of the documents that share an element, each is compared with the smallest.  This joins most of every large group of
-   copies with a number of comparisons that grows with the group, not with its square.
+3. Of the documents that share an element, each is compared with a leader drawn from them.  This joins most of every
+   large group of copies with a number of comparisons that grows with the group, not with its square.
 4. Signature trees then compare, for each shared element, the documents that are still in different groups.
 
 Candidates of both steps are checked on the whole sets, so the result is exact up to collisions of 64-bit hashes.
@@ -27,6 +27,7 @@ from listlens.llm.signature_tree import folded, signature, similar_pairs, tree
 
 COMMON = 1_000_000  # a shingle is common from this share of all occurrences: at most so many are common
 CHUNK = 4_000_000  # shingles that a task counts at a time
+LEADERS = 4  # drawn for each group of documents that share shingles
 BLOCK = 4_096  # members of a tree; a larger group is compared in blocks
 BROADCAST_IDS = 2_000_000  # up to so many ids are sent to every task, else the join shuffles
 
@@ -203,17 +204,19 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
         .join(firsts, "doc_id", "left_semi"), "prefixes")
 
     same = Window.partitionBy("shingle")
-    meeting = sets.select("doc_id", F.explode("prefix").alias("shingle")).select(
-        "*", F.min("doc_id").over(same).alias("least"), F.max("doc_id").over(same).alias("most")).where("least < most")
-    meeting = stored(meeting.select("shingle", "doc_id", "least"), "meeting")
+    draw = F.xxhash64("doc_id", F.pmod("shingle", F.lit(LEADERS)))
+    meeting = sets.select("doc_id", "n", F.explode("prefix").alias("shingle")).select(
+        "*", F.min("doc_id").over(same).alias("least"), F.max("doc_id").over(same).alias("most"),
+        F.min(F.struct(draw, "doc_id")).over(same)["doc_id"].alias("leader")).where("least < most")
+    meeting = stored(meeting.select("shingle", "doc_id", "n", "leader"), "meeting")
     signed = lambda x: sets.select(F.col("doc_id").alias(x), F.col("n").alias(f"{x}_n"), F.col("signature").alias(f"{x}_signature"))
-    stars = (meeting.where("doc_id > least").select(F.col("doc_id").alias("a"), F.col("least").alias("b")).distinct()
-             .join(signed("a"), "a").join(signed("b"), "b").mapInArrow(_may_be_similar(percent), "a long, b long"))
+    stars = (meeting.where("doc_id != leader").select(F.greatest("doc_id", "leader").alias("a"), F.least("doc_id", "leader").alias("b"))
+             .distinct().join(signed("a"), "a").join(signed("b"), "b").mapInArrow(_may_be_similar(percent), "a long, b long"))
     links = stored(_verified(stars, documents, width, percent), "links")
     joined = stored(components(links).withColumnsRenamed({"node": "doc_id"}), "joined")
 
-    placed = meeting.join(joined, "doc_id", "left").select("shingle", "doc_id", F.coalesce("component", "doc_id").alias("component"))
-    placed = stored(placed, "placed")
+    placed = meeting.where("doc_id != leader").join(joined, "doc_id", "left")
+    placed = stored(placed.select("shingle", "doc_id", "n", F.coalesce("component", "doc_id").alias("component")), "placed")
     open_ = placed.groupBy("shingle").agg(
         F.count("*").alias("members"), F.bit_xor(F.xxhash64("doc_id")).alias("mark"),
         F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
@@ -221,12 +224,16 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     own = F.pmod(F.hash("doc_id"), blocks)
     size_class = F.floor(F.log(F.col("n")) / F.log(F.lit(100 / percent + 0.01)))  # similar sets are one class apart at most
-    groups = (placed.join(open_, "shingle").join(sets, "doc_id").select(
-        "shingle", "doc_id", "component", "n", "signature", F.element_at("prefix", 1).alias("lead"),
-        F.explode(F.array(size_class, size_class + 1)).alias("size_class"),
+    group = ["shingle", "size_class", "block"]
+    together = Window.partitionBy(*group)
+    groups = (placed.join(open_, "shingle").select(
+        "shingle", "doc_id", "component", F.explode(F.array(size_class, size_class + 1)).alias("size_class"),
         F.transform(F.sequence(F.lit(0), blocks - 1), lambda x: F.struct(F.least(x, own), F.greatest(x, own))).alias("blocks"))
-        .withColumn("block", F.explode("blocks")).drop("blocks"))
-    rest = groups.groupBy("shingle", "size_class", "block").applyInArrow(_tree_pairs(percent), "a long, b long")
+        .withColumn("block", F.explode("blocks")).drop("blocks")
+        .withColumns({"low": F.min("component").over(together), "high": F.max("component").over(together)})
+        .where("low < high").drop("low", "high")
+        .join(sets.select("doc_id", "n", "signature", F.element_at("prefix", 1).alias("lead")), "doc_id"))
+    rest = groups.groupBy(*group).applyInArrow(_tree_pairs(percent), "a long, b long")
     links = links.union(_verified(rest, documents, width, percent))
     joined = components(links).withColumnsRenamed({"node": "first"})
     named = classes.join(joined, "first", "left").select(
