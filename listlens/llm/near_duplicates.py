@@ -3,7 +3,7 @@
 1. Documents with equal sets form classes; one document stands for each class.
 2. Two sets that are similar enough share an element among the first fifth of each in any common order.  Elements that
    few documents hold come first in that order, so common passages rarely bring documents together.
-3. Of the documents that share an element, each is compared with a leader drawn from them.  This joins most of every
+3. Of the documents that share an element, each is compared with a leader, the one with the most shared elements.  This joins most of every
    large group of copies with a number of comparisons that grows with the group, not with its square.
 4. Signature trees then compare, for each shared element, the documents that are still in different groups.
 
@@ -27,7 +27,6 @@ from listlens.llm.signature_tree import folded, signature, similar_pairs, tree
 
 COMMON = 1_000_000  # a shingle is common from this share of all occurrences: at most so many are common
 CHUNK = 4_000_000  # shingles that a task counts at a time
-LEADERS = 4  # drawn for each group of documents that share shingles
 BLOCK = 4_096  # members of a tree; a larger group is compared in blocks
 BROADCAST_IDS = 2_000_000  # up to so many ids are sent to every task, else the join shuffles
 
@@ -151,12 +150,15 @@ def _is_similar(percent: int):
 
 
 def _tree_pairs(percent: int):
-    """Candidate pairs of one group of documents that share a shingle."""
+    """Candidate pairs of one group of documents that share a shingle.
+
+    A similar pair is found at its first common shingle at the latest, where the elements ``after`` it must suffice.
+    """
 
     def pairs(group: pa.Table) -> pa.Table:
         group = group.sort_by([("n", "ascending"), ("lead", "ascending")])
         _, groups = np.unique(group.column("component").to_numpy(), return_inverse=True)
-        levels = tree(folded(group.column("signature").to_pylist()), group.column("n").to_numpy(), groups)
+        levels = tree(folded(group.column("signature").to_pylist()), *(group.column(c).to_numpy() for c in ("n", "after")), groups)
         a, b = similar_pairs(levels, percent)
         ids = group.column("doc_id").to_numpy()
         return pa.table({"a": ids[a], "b": ids[b]})
@@ -204,11 +206,13 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
         .join(firsts, "doc_id", "left_semi"), "prefixes")
 
     same = Window.partitionBy("shingle")
-    draw = F.xxhash64("doc_id", F.pmod("shingle", F.lit(LEADERS)))
-    meeting = sets.select("doc_id", "n", F.explode("prefix").alias("shingle")).select(
-        "*", F.min("doc_id").over(same).alias("least"), F.max("doc_id").over(same).alias("most"),
-        F.min(F.struct(draw, "doc_id")).over(same)["doc_id"].alias("leader")).where("least < most")
-    meeting = stored(meeting.select("shingle", "doc_id", "n", "leader"), "meeting")
+    meeting = sets.select("doc_id", "n", F.posexplode("prefix").alias("place", "shingle")).select(
+        "*", F.min("doc_id").over(same).alias("least"), F.max("doc_id").over(same).alias("most")).where("least < most")
+    meeting = stored(meeting.select("shingle", "doc_id", "n", (F.col("n") - F.col("place")).alias("after")), "meeting")
+    # What copies were made from shares more of its shingles than any of them, as each copy has changes of its own.
+    shares = meeting.groupBy("doc_id").agg((F.count("*") / F.first("n")).alias("share"))
+    meeting = stored(meeting.join(shares, "doc_id").select(
+        "shingle", "doc_id", "n", "after", F.max(F.struct("share", "doc_id")).over(same)["doc_id"].alias("leader")), "led")
     signed = lambda x: sets.select(F.col("doc_id").alias(x), F.col("n").alias(f"{x}_n"), F.col("signature").alias(f"{x}_signature"))
     stars = (meeting.where("doc_id != leader").select(F.greatest("doc_id", "leader").alias("a"), F.least("doc_id", "leader").alias("b"))
              .distinct().join(signed("a"), "a").join(signed("b"), "b").mapInArrow(_may_be_similar(percent), "a long, b long"))
@@ -216,18 +220,19 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     joined = stored(components(links).withColumnsRenamed({"node": "doc_id"}), "joined")
 
     placed = meeting.where("doc_id != leader").join(joined, "doc_id", "left")
-    placed = stored(placed.select("shingle", "doc_id", "n", F.coalesce("component", "doc_id").alias("component")), "placed")
+    placed = stored(placed.select("shingle", "doc_id", "n", "after", F.coalesce("component", "doc_id").alias("component")), "placed")
     open_ = placed.groupBy("shingle").agg(
-        F.count("*").alias("members"), F.bit_xor(F.xxhash64("doc_id")).alias("mark"),
+        F.count("*").alias("members"), F.bit_xor(F.xxhash64("doc_id")).alias("mark"), F.sum("after").alias("after"),
         F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    open_ = open_.groupBy("members", "mark").agg(F.min("shingle").alias("shingle"))  # the same documents meet but once
+    # The same documents meet but once, at the first of the shingles that they share.
+    open_ = open_.groupBy("members", "mark").agg(F.max_by("shingle", "after").alias("shingle"))
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     own = F.pmod(F.hash("doc_id"), blocks)
     size_class = F.floor(F.log(F.col("n")) / F.log(F.lit(100 / percent + 0.01)))  # similar sets are one class apart at most
     group = ["shingle", "size_class", "block"]
     together = Window.partitionBy(*group)
     groups = (placed.join(open_, "shingle").select(
-        "shingle", "doc_id", "component", F.explode(F.array(size_class, size_class + 1)).alias("size_class"),
+        "shingle", "doc_id", "component", "after", F.explode(F.array(size_class, size_class + 1)).alias("size_class"),
         F.transform(F.sequence(F.lit(0), blocks - 1), lambda x: F.struct(F.least(x, own), F.greatest(x, own))).alias("blocks"))
         .withColumn("block", F.explode("blocks")).drop("blocks")
         .withColumns({"low": F.min("component").over(together), "high": F.max("component").over(together)})

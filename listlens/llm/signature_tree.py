@@ -13,8 +13,8 @@ FANOUT = 8
 
 
 def signature_bits(size: int) -> int:
-    """Width of the signature of a set: at least two bits for each element, a power of two."""
-    return max(64, 1 << (2 * size - 1).bit_length())
+    """Width of the signature of a set: at least four bits for each element, a power of two."""
+    return max(64, 1 << (4 * size - 1).bit_length())
 
 
 def signature(hashes: np.ndarray) -> bytes:
@@ -31,7 +31,7 @@ def folded(signatures: list[bytes]) -> np.ndarray:
 
 
 class Level:
-    """One level of a tree: for each node the OR of its members' bits, size range, hidden elements and group."""
+    """One level of a tree: for each node the OR of its members' bits, least size, most shared elements, and group."""
 
     def __init__(self, bits, low, high, hidden, group):
         self.bits, self.low, self.high, self.hidden, self.group = bits, low, high, hidden, group
@@ -44,10 +44,13 @@ class Level:
                      np.where((least == most) & (least >= 0), least, -1))
 
 
-def tree(signatures: np.ndarray, sizes: np.ndarray, groups: np.ndarray) -> list[Level]:
-    """Levels from the members up to a single node.  Members of one group need not be paired with each other."""
+def tree(signatures: np.ndarray, sizes: np.ndarray, most: np.ndarray, groups: np.ndarray) -> list[Level]:
+    """Levels from the members up to a single node.
+
+    ``most`` bounds how many elements a member can share with any other; members of one group are not paired.
+    """
     hidden = sizes - np.bitwise_count(signatures).sum(axis=1)  # elements that share a bit with another
-    levels = [Level(signatures, sizes, sizes, hidden, groups)]
+    levels = [Level(signatures, sizes, most, hidden, groups)]
     while len(levels[-1].low) > 1:
         levels.append(levels[-1].above())
     return levels

@@ -66,7 +66,7 @@ def test_tree_keeps_every_similar_pair():
         base = rng.integers(0, 2**63, rng.integers(80, 120)).astype(np.uint64)
         sets += [np.unique(np.concatenate([base[k:], rng.integers(0, 2**63, k).astype(np.uint64)])) for k in (0, 4, 9, 20)]
     sizes = np.array(list(map(len, sets)))
-    a, b = S.similar_pairs(S.tree(S.folded([S.signature(s) for s in sets]), sizes, np.arange(len(sets))), 80)
+    a, b = S.similar_pairs(S.tree(S.folded([S.signature(s) for s in sets]), sizes, sizes, np.arange(len(sets))), 80)
     found = set(zip(a.tolist(), b.tolist()))
     common = lambda i, j: len(np.intersect1d(sets[i], sets[j]))
     similar = {(i, j) for i in range(160) for j in range(i + 1, 160)
