@@ -39,6 +39,8 @@ def _level(width: int, length: int, before: int | None):
         for batch in batches:
             ids, texts = batch.column("doc_id"), batch.column("text").cast(pa.large_binary())
             for i in range(batch.num_rows):
+                if before is not None and not batch.column("places")[i].is_valid:
+                    continue
                 raw = texts[i].as_py() or b""
                 words = hashes.of(raw.split())
                 if len(words) < width or not ids[i].is_valid:
@@ -121,11 +123,13 @@ def remove_repeated_passages(documents: DataFrame, width: int = 13) -> DataFrame
     take none from others.  Repeated rows with the same id do not remove each other's words.
     """
     documents = documents.drop("n_words", "n_removed", "places").withColumn("doc_id", F.col("doc_id").cast("long"))
+    # Every level joins the texts dealt out in this same way, so that Spark shuffles them once.
+    documents = documents.repartition("doc_id")
     texts = documents.select("doc_id", "text")
     fields = "doc_id long, hashes array<long>, places array<long>"
     length, before, places = min(FIRST_LENGTH, width), None, None
     while True:
-        source = texts.repartition("doc_id") if places is None else texts.join(places, "doc_id")
+        source = texts if places is None else texts.join(places, "doc_id", "left")
         windows = source.mapInArrow(_level(width, length, before), fields)
         if length == width:
             break
