@@ -12,7 +12,6 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,7 +20,6 @@ from listlens.llm.shared import table
 from listlens.llm.shingles import WordHashes, window_hashes
 
 FIRST_LENGTH = 4  # words; doubled at each level
-PLACE_BITS = 40  # a place is a word position below a mark of the text, which tells rows with the same id apart
 
 
 def _chosen(hashes: np.ndarray, width: int, length: int) -> np.ndarray:
@@ -32,72 +30,54 @@ def _chosen(hashes: np.ndarray, width: int, length: int) -> np.ndarray:
 
 
 def _level(width: int, length: int, before: int | None):
-    """Rows (hash, doc_id, place) of the windows of ``length`` that stand for a window not yet ruled out."""
+    """doc_id and the distinct hashes of the windows of ``length`` that stand for a window not yet ruled out."""
 
-    def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def windows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         hashes = WordHashes()
         for batch in batches:
-            ids, texts = batch.column("doc_id"), batch.column("text").cast(pa.large_binary())
-            for i in range(batch.num_rows):
-                if before is not None and not batch.column("places")[i].is_valid:
+            ids, found = [], []
+            texts = batch.column("text").cast(pa.large_binary())
+            repeated = batch.column("repeated") if before is not None else None
+            for i, doc_id in enumerate(batch.column("doc_id").to_pylist()):
+                if doc_id is None or (repeated is not None and not repeated[i].is_valid):
                     continue
-                raw = texts[i].as_py() or b""
-                words = hashes.of(raw.split())
-                if len(words) < width or not ids[i].is_valid:
+                words = hashes.of((texts[i].as_py() or b"").split())
+                if len(words) < width:
                     continue
-                mark = _mark(raw)
                 grams = window_hashes(words, length)
                 chosen = _chosen(grams, width, length)
-                if before is not None:
-                    alive = np.isin(_chosen(window_hashes(words, before), width, before), _own(batch.column("places")[i], mark))
-                    chosen = chosen[alive]
-                chosen = np.unique(chosen)
-                if len(chosen):
-                    yield pa.RecordBatch.from_pydict({
-                        "doc_id": pa.array([ids[i].as_py()], pa.int64()),
-                        "hashes": pa.array([grams[chosen].view(np.int64)], pa.list_(pa.int64())),
-                        "places": pa.array([chosen + mark], pa.list_(pa.int64()))})
+                if repeated is not None:
+                    shorter = window_hashes(words, before)
+                    chosen = chosen[_is_among(shorter, repeated[i])[_chosen(shorter, width, before)]]
+                ids.append(doc_id)
+                found.append(np.unique(grams[chosen]).view(np.int64))
+            yield pa.RecordBatch.from_pydict({"doc_id": pa.array(ids, pa.int64()), "hashes": pa.array(found, pa.list_(pa.int64()))})
 
-    def gathered(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        for row in rows(batches):
-            held.append(row)
-            size += row.nbytes
-            if size > 4_000_000:
-                yield from pa.Table.from_batches(held).combine_chunks().to_batches()
-                held, size = [], 0
-        if held:
-            yield from pa.Table.from_batches(held).combine_chunks().to_batches()
+    return windows
 
-    return gathered
 
-
-def _mark(raw: bytes) -> int:
-    return (xxhash.xxh3_64_intdigest(raw) >> (PLACE_BITS + 1)) << PLACE_BITS
-
-
-def _own(places: pa.Scalar, mark: int) -> np.ndarray:
-    """Positions in the text that has this mark."""
-    places = places.values.to_numpy(zero_copy_only=False) if places.is_valid else np.zeros(0, dtype=np.int64)
-    return places[places >> PLACE_BITS == mark >> PLACE_BITS] - mark
+def _is_among(hashes: np.ndarray, repeated: pa.Scalar) -> np.ndarray:
+    return np.isin(hashes.view(np.int64), repeated.values.to_numpy(zero_copy_only=False))
 
 
 def _remover(width: int):
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hashes = WordHashes()
         for batch in batches:
             kept, n_words, n_removed = [], [], []
-            for raw, places in zip(batch.column("text").cast(pa.large_binary()), batch.column("places")):
+            for raw, repeated in zip(batch.column("text").cast(pa.large_binary()), batch.column("repeated")):
                 raw = raw.as_py()
                 words = (raw or b"").split()
                 n_words.append(len(words))
-                if places.is_valid and len(at := _own(places, _mark(raw or b""))):
+                if repeated.is_valid and len(words) >= width:
+                    at = np.flatnonzero(_is_among(window_hashes(hashes.of(words), width), repeated))
                     depth = np.zeros(len(words) + 1, dtype=np.int64)
                     depth[at] += 1
-                    np.subtract.at(depth, at + width, 1)
+                    depth[at + width] -= 1
                     words = [w for w, n in zip(words, np.cumsum(depth).tolist()) if not n]
                 n_removed.append(n_words[-1] - len(words))
                 kept.append(None if raw is None else b" ".join(words).decode())
-            columns = {name: batch.column(name) for name in batch.schema.names if name != "places"}
+            columns = {name: batch.column(name) for name in batch.schema.names if name != "repeated"}
             columns |= {"text": pa.array(kept, pa.string()), "n_words": pa.array(n_words, pa.int64()),
                         "n_removed": pa.array(n_removed, pa.int64())}
             yield pa.RecordBatch.from_pydict(columns)
@@ -105,13 +85,12 @@ def _remover(width: int):
     return remove
 
 
-def _per_document(windows: DataFrame, repeated) -> DataFrame:
-    """The places of the windows for which ``repeated`` holds, given the smallest and largest id that has the window."""
+def _per_document(windows: DataFrame, condition) -> DataFrame:
+    """The hashes for which ``condition`` holds, given the smallest and largest id of the documents that have them."""
     same = Window.partitionBy("hash")
-    rows = windows.select("doc_id", F.explode(F.arrays_zip("hashes", "places")).alias("x")).select(
-        F.col("x.hashes").alias("hash"), "doc_id", F.col("x.places").alias("place"))
-    rows = rows.select("doc_id", "place", F.min("doc_id").over(same).alias("least"), F.max("doc_id").over(same).alias("most"))
-    return rows.where(repeated).groupBy("doc_id").agg(F.collect_list("place").alias("places"))
+    rows = windows.select("doc_id", F.explode("hashes").alias("hash")).select(
+        "doc_id", "hash", F.min("doc_id").over(same).alias("least"), F.max("doc_id").over(same).alias("most"))
+    return rows.where(condition).groupBy("doc_id").agg(F.collect_list("hash").alias("repeated"))
 
 
 def remove_repeated_passages(documents: DataFrame, width: int = 13) -> DataFrame:
@@ -122,22 +101,22 @@ def remove_repeated_passages(documents: DataFrame, width: int = 13) -> DataFrame
     replaced.  All rows stay.  NULL texts stay NULL and have no words.  Rows without an id keep all their words and
     take none from others.  Repeated rows with the same id do not remove each other's words.
     """
-    documents = documents.drop("n_words", "n_removed", "places").withColumn("doc_id", F.col("doc_id").cast("long"))
+    documents = documents.drop("n_words", "n_removed", "repeated").withColumn("doc_id", F.col("doc_id").cast("long"))
     # Every level joins the texts dealt out in this same way, so that Spark shuffles them once.
     documents = documents.repartition("doc_id")
     texts = documents.select("doc_id", "text")
-    fields = "doc_id long, hashes array<long>, places array<long>"
-    length, before, places = min(FIRST_LENGTH, width), None, None
+    fields = "doc_id long, hashes array<long>"
+    length, before, repeated = min(FIRST_LENGTH, width), None, None
     while True:
-        source = texts if places is None else texts.join(places, "doc_id", "left")
+        source = texts if repeated is None else texts.join(repeated, "doc_id", "left")
         windows = source.mapInArrow(_level(width, length, before), fields)
         if length == width:
             break
-        places = _per_document(windows, F.expr("least < most"))
+        repeated = _per_document(windows, F.expr("least < most"))
         length, before = min(2 * length, width), length
-    places = _per_document(windows, F.expr("least < doc_id"))
+    repeated = _per_document(windows, F.expr("least < doc_id"))
     schema = T.StructType([*documents.schema.fields, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
-    return documents.join(places, "doc_id", "left").mapInArrow(_remover(width), schema)
+    return documents.join(repeated, "doc_id", "left").mapInArrow(_remover(width), schema)
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
