@@ -40,11 +40,11 @@ LINE_COLUMNS = [f.name for f in EXPORT_LINES.fields]
 
 def export_line_stream(spark: SparkSession, folder: str, file_glob: str = "*.parquet",
                        max_files_per_trigger: int | None = None) -> DataFrame:
-    """A stream of export-line rows from the Parquet files arriving in ``folder``."""
-    reader = spark.readStream.schema(EXPORT_LINES).option("pathGlobFilter", file_glob)
+    """A stream of export-line rows from the Parquet files, or folders of part files, that match in ``folder``."""
+    reader = spark.readStream.schema(EXPORT_LINES)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(folder)
+    return reader.parquet(f"{folder}/{file_glob}")
 
 
 class BatchBinder:
