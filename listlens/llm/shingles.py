@@ -7,7 +7,7 @@ import xxhash
 
 from listlens.llm.shared import LOWER
 
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 400_000
 SEED = np.uint64(0x9E3779B97F4A7C15)
 
 

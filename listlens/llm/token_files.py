@@ -21,7 +21,7 @@ from listlens.llm.grammar import Grammar, compress
 from listlens.llm.shared import stored, table
 
 SHARD_IDS = 2_000_000  # ids of a shard, unless a single document has more
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 200_000
 BLANKS = str.maketrans("\t\n\r", "   ")
 SHARD = ("part int, number int, n_ids long, base int, doc_ids array<long>, counts array<long>, rules binary, "
          "lengths binary, sequence binary")

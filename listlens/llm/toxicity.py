@@ -26,7 +26,7 @@ LEAST_FORMS = 8  # different words that share a beginning for it to be an entry
 BEGINNINGS = range(4, 7)
 EDITABLE = 5  # letters that a word needs for an edit to be allowed
 CONTEXT = 80  # characters on either side in which quotation marks are looked for
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 400_000
 WORD = re.compile(r"[^\W_]+")
 OPEN, CLOSE = "\"“«„‘", "\"”»“’"
 
