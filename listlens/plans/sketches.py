@@ -13,6 +13,8 @@ keys.
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,10 +24,7 @@ from listlens.plans.common import lists
 HLL_LG_K = 14
 # Accuracy of the quantile summary: rank error about n / 10000.
 QUANTILE_ACCURACY = 10000
-# Titles with at least 1% of rows are at most 100; those with at least 0.9%
-# at most 111, so the sketch reports that many candidates.
 HEAVY_SHARE = 0.01
-HEAVY_CANDIDATES = 111
 HEAVY_TRACKED = 10000
 
 
@@ -57,11 +56,15 @@ def heavy_titles_estimate(entries: DataFrame, threshold: float = HEAVY_SHARE) ->
 
     One aggregation returns the row total and the sketch's top candidates
     with estimated counts; the sketch's count error (a few hundredths of a
-    percent of the rows) is far inside the half-band.
+    percent of the rows) is far inside the half-band.  At most 1 / share
+    titles can hold a share of all rows, so that many candidates are enough
+    for any threshold.
     """
+    candidates = math.ceil(1 / (0.9 * threshold))
+    tracked = max(HEAVY_TRACKED, 90 * candidates)
     sketch = entries.agg(
         F.count(F.lit(1)).alias("_rows"),
-        F.expr(f"approx_top_k(anime_id, {HEAVY_CANDIDATES}, {HEAVY_TRACKED})").alias("_top"),
+        F.expr(f"approx_top_k(anime_id, {candidates}, {tracked})").alias("_top"),
     )
     items = sketch.select("_rows", F.explode("_top").alias("_t"))
     shares = items.select(F.col("_t.item").cast("long").alias("anime_id"),

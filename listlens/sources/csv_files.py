@@ -1,7 +1,7 @@
 """Bulk loading of CSV files with a header into the typed keyed tables.
 
-Fields bind by header name, not position, so files whose columns come in
-another order load correctly.  Integer columns must hold base-10 integers;
+Fields bind by the header name of their own file, not by position, so files
+whose columns come in another order load correctly, also in one folder.  Integer columns must hold base-10 integers;
 a malformed row or a NULL key fails the load (the job raises) instead of
 loading silently.  Quoted fields may contain commas, and doubled quotes
 read as one quote.  Text is kept exactly, surrounding blanks included.
@@ -9,9 +9,12 @@ read as one quote.  Text is kept exactly, surrounding blanks included.
 
 from __future__ import annotations
 
+import csv
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from listlens.functions.csv_lines import is_integer_text
 from listlens.operators.upsert import ORDER_COLUMNS, upsert_by_key
@@ -19,20 +22,39 @@ from listlens.sources.schemas import ANIME_CATALOG, ANIME_LISTS
 from listlens.sources.tables import TableStore
 
 
+def files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
+    """The CSV files at ``path`` by their first line; only names and headers reach the driver."""
+    lines = spark.read.text(path).where("_metadata.file_block_start = 0").select(
+        "value", F.col("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("place"))
+    first = lines.groupBy("file").agg(F.min_by("value", "place").alias("header"))
+    return {r["header"]: r["files"] for r in first.groupBy("header").agg(F.collect_list("file").alias("files")).collect()}
+
+
 def read_csv_table(spark: SparkSession, path: str, schema: StructType, key: str) -> DataFrame:
     """Typed rows of the CSV file(s) at ``path``, bound by header name.
 
-    The files are read as text columns named by their header; each declared
-    column is then taken by name and typed.  Missing columns, extra columns
-    in a row, non-integer text in an integer column and NULL keys all fail
-    the job.
+    Files with the same header are read together, as text columns named by
+    it; each declared column is then taken by name and typed.  Missing
+    columns, extra columns in a row, non-integer text in an integer column
+    and NULL keys all fail the job.
     """
-    raw = (spark.read.option("header", True).option("escape", '"').option("mode", "FAILFAST")
-           .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-           .csv(path))
-    missing = [f.name for f in schema.fields if f.name not in raw.columns]
-    if missing:
-        raise ValueError(f"CSV header lacks columns {missing}: {path}")
+    parts = []
+    for header, files in files_by_header(spark, path).items():
+        names = next(csv.reader([header.removeprefix("\ufeff")]), [])
+        missing = [f.name for f in schema.fields if f.name not in names]
+        if missing:
+            raise ValueError(f"CSV header lacks columns {missing}: {files[0]}")
+        raw = (spark.read.schema(StructType([StructField(n, StringType()) for n in names]))
+               .option("header", True).option("escape", '"').option("mode", "FAILFAST")
+               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+               .csv(path).where(F.col("_metadata.file_path").isin(files)))
+        parts.append(_typed(raw, schema, key))
+    if not parts:
+        raise ValueError(f"no CSV header found: {path}")
+    return reduce(DataFrame.unionByName, parts)
+
+
+def _typed(raw: DataFrame, schema: StructType, key: str) -> DataFrame:
     cols = []
     for field in schema.fields:
         text = F.col(f"`{field.name}`")

@@ -15,14 +15,15 @@ failure changes nothing:
 * "seen before" checks look only at epochs strictly before the current one.
 
 A delivery's header line (line 1) is kept in the store, so data lines bind
-to their header even when a micro-batch boundary falls inside a delivery;
-data lines whose header has not arrived yet wait in a pending table.
+to their header even when a micro-batch boundary falls inside a delivery.
+Data lines whose header has not arrived yet wait: each epoch stores what it
+leaves waiting, and the next one starts from that, so a replayed epoch sees
+the same waiting lines as the first time.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -50,8 +51,8 @@ def export_line_stream(spark: SparkSession, folder: str, file_glob: str = "*.par
 class BatchBinder:
     """Header and pending-line state of one stream, kept in a store.
 
-    Header lines are written once per epoch (one row per delivery); lines
-    still waiting for their header are a small table replaced each batch.
+    Each epoch writes its header lines (one row per delivery) and all lines
+    that still wait for their header after it, in folders of its own.
     """
 
     def __init__(self, store: TableStore, prefix: str, layout: ExportLayout):
@@ -63,8 +64,10 @@ class BatchBinder:
         """Classify the batch's lines together with the headers of earlier
         epochs and the lines still waiting for theirs."""
         headers = read_epochs(self.store, f"{self.prefix}_headers", EXPORT_LINES, before=epoch).select(*LINE_COLUMNS)
-        pending = self.store.read_or_empty(f"{self.prefix}_pending", EXPORT_LINES)
-        lines = batch.select(*LINE_COLUMNS).unionByName(headers).unionByName(pending)
+        lines = batch.select(*LINE_COLUMNS).unionByName(headers)
+        if epoch > 0:
+            left = self.store.spark.read.format(self.store.fmt).schema(EXPORT_LINES)
+            lines = lines.unionByName(left.load(epoch_path(self.store, f"{self.prefix}_pending", epoch - 1)))
         return classify_lines(lines, self.layout)
 
     def commit(self, batch: DataFrame, classified: DataFrame, epoch: int) -> None:
@@ -72,7 +75,7 @@ class BatchBinder:
         write_epoch(self.store, f"{self.prefix}_headers", epoch,
                     batch.where(F.col("line_no") == 1).select(*LINE_COLUMNS))
         waiting = classified.where(F.col("reason") == NO_HEADER).select(*LINE_COLUMNS)
-        self.store.replace(f"{self.prefix}_pending", waiting)
+        write_epoch(self.store, f"{self.prefix}_pending", epoch, waiting)
 
 
 def epoch_path(store: TableStore, name: str, epoch: int) -> str:
@@ -317,7 +320,3 @@ def hourly_totals(store: TableStore, prefix: str) -> DataFrame:
     parts = read_epochs(store, f"{prefix}_hours", "batch_id long, hour timestamp, valid_lines long")
     return parts.groupBy("hour").agg(F.count_distinct("batch_id").alias("files"),
                                      F.sum("valid_lines").cast("long").alias("valid_lines"))
-
-
-def union_all(frames: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, frames)

@@ -31,6 +31,15 @@ def test_list_rows_in_another_column_order(spark, tmp_path):
         (1, 10, 8, 2, 1, "Male", 20), (2, 20, None, 1, None, None, None)]
 
 
+def test_each_file_of_a_folder_binds_by_its_own_header(spark, tmp_path):
+    folder = tmp_path / "some exports+more"
+    folder.mkdir()
+    write(folder, "a.csv", "id,anime_id,my_score,my_status,user_id,gender,age\n1,10,8,2,1,Male,20\n")
+    write(folder, "b.csv", "id,my_score,anime_id,my_status,user_id,gender,age,note\n2,7,30,2,1,Male,20,extra\n")
+    assert sorted(rows_of(read_list_csv(spark, str(folder)))) == [
+        (1, 10, 8, 2, 1, "Male", 20), (2, 30, 7, 2, 1, "Male", 20)]
+
+
 @pytest.mark.parametrize("body", ["1,10,7.5,2,1,Male,20\n", ",10,7,2,1,Male,20\n", "1,10, 7,2,1,Male,20\n"])
 def test_malformed_rows_fail_the_load(spark, tmp_path, body):
     # Made-up broken rows: a decimal score, an empty key, a blank-padded number.
