@@ -7,7 +7,10 @@ before they are shuffled by leaf, so a line that very many documents share is a
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from itertools import groupby, islice
+from operator import eq, itemgetter
 
 import pyarrow as pa
 import xxhash
@@ -19,57 +22,62 @@ from listlens.llm.shared import stored, table
 
 LEADING = 3  # tokens that lead to a leaf
 FIELD = "<*>"
-DIGITS = frozenset("0123456789")
+HOLDS_DIGIT = re.compile("[0-9]").search
+OUTPUT_ROWS = 10_000  # that a task gathers before it passes them on
 
 
 def masked(line: str) -> list[str]:
     """The tokens of a line, with a placeholder for each that holds a digit."""
-    return [FIELD if DIGITS & set(t) else t for t in line.split()]
+    tokens = line.split()
+    return [FIELD if HOLDS_DIGIT(t) else t for t in tokens] if HOLDS_DIGIT(line) else tokens
 
 
 def _number(text: str) -> int:
     return xxhash.xxh3_64_intdigest(text.encode()) - 2**63
 
 
-def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _lines(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, str, list[str]]]:
+    """Document, masked line and its tokens, once for each different line of a row."""
     for batch in batches:
         for doc_id, text in zip(*(batch.column(c).to_pylist() for c in ("doc_id", "text"))):
-            lines = {" ".join(tokens): tokens for line in (text or "").split("\n") if (tokens := masked(line))}
-            leaves = [_number(f"{len(t)} " + " ".join(t[:LEADING])) for t in lines.values()]
-            yield pa.RecordBatch.from_pydict({
-                "doc_id": pa.array([doc_id] * len(lines), pa.int64()), "leaf": pa.array(leaves, pa.int64()), "line": pa.array(lines, pa.string())})
+            for line, tokens in {" ".join(t): t for line in (text or "").split("\n") if (t := masked(line))}.items():
+                yield doc_id, line, tokens
 
 
-def _templates(similarity: float):
-    """(line, first): the first document that uses the line's template; rows come sorted by leaf and line."""
+def _batches(rows: Iterator[tuple], **columns: pa.DataType) -> Iterator[pa.RecordBatch]:
+    while part := list(islice(rows, OUTPUT_ROWS)):
+        yield pa.RecordBatch.from_pydict({n: pa.array(values, t) for (n, t), values in zip(columns.items(), zip(*part))})
+
+
+def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = ((doc_id, _number(f"{len(t)} " + " ".join(t[:LEADING])), line) for doc_id, line, t in _lines(batches))
+    return _batches(rows, doc_id=pa.int64(), leaf=pa.int64(), line=pa.string())
+
+
+def _numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    return _batches(((doc_id, _number(line)) for doc_id, line, _ in _lines(batches)), doc_id=pa.int64(), line=pa.int64())
 
-    def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        leaf, templates, members = None, [], []
 
-        def finished() -> pa.RecordBatch:
-            return pa.RecordBatch.from_pydict({"line": pa.array((m for m, _ in members), pa.int64()),
-                                               "first": pa.array((templates[t][1] for _, t in members), pa.int64())})
+def _templates(similarity: float):
+    """(line, first): the first document that uses the line's template; rows come sorted by leaf and line."""
 
-        for batch in batches:
-            for own, line, first in zip(*(batch.column(c).to_pylist() for c in ("leaf", "line", "first"))):
-                if own != leaf:
-                    if members:
-                        yield finished()
-                    leaf, templates, members = own, [], []
+    def merged(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, int]]:
+        rows = (row for b in batches for row in zip(*(b.column(c).to_pylist() for c in ("leaf", "line", "first"))))
+        for _, leaf in groupby(rows, itemgetter(0)):
+            templates, members = [], []
+            for _, line, first in leaf:
                 tokens = line.split(" ")
                 for number, (known, earliest) in enumerate(templates):
-                    same = sum(a == b for a, b in zip(known, tokens))
-                    if same >= similarity * len(tokens):
+                    if sum(map(eq, known, tokens)) >= similarity * len(tokens):
                         templates[number] = [a if a == b else FIELD for a, b in zip(known, tokens)], min(earliest, first)
                         break
                 else:
                     number = len(templates)
                     templates.append((tokens, first))
                 members.append((_number(line), number))
-        if members:
-            yield finished()
+            yield from ((line, templates[number][1]) for line, number in members)
 
-    return merge
+    return lambda batches: _batches(merged(batches), line=pa.int64(), first=pa.int64())
 
 
 def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -102,11 +110,6 @@ def drop_repeated_templates(documents: DataFrame, similarity: float = 0.7) -> Da
     return documents.join(dropped, "doc_id", "left").mapInArrow(_remove, schema)
 
 
-def _numbers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in _split(batches):
-        yield pa.RecordBatch.from_pydict({"doc_id": batch.column("doc_id"), "line": pa.array(map(_number, batch.column("line").to_pylist()), pa.int64())})
-
-
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many lines of every document repeat templates of earlier ones, and a digest of the rest."""
     cleaned = drop_repeated_templates(table(spark, data_dir, "documents").select("doc_id", "text"))
