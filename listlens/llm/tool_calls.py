@@ -14,6 +14,8 @@ from listlens.llm.shared import stored
 TYPES = {"string": ["STRING"], "integer": ["BIGINT"], "number": ["BIGINT", "DOUBLE", "DECIMAL"], "boolean": ["BOOLEAN"],
          "array": ["ARRAY"], "object": ["OBJECT"]}
 
+SLICE_TURNS = 128  # calls are numbered by slices of so many turns, so a very long conversation is no single task's work
+
 
 def _levels(calls: DataFrame) -> DataFrame:
     """(conv_id, call_id, level): a call comes one level after the last call whose result it uses.
@@ -33,6 +35,20 @@ def _levels(calls: DataFrame) -> DataFrame:
     return done
 
 
+def _numbered(linked: DataFrame, placed: DataFrame) -> DataFrame:
+    """Adds ``place`` to ``linked``: the number of a call in its conversation by level, turn, position and id.
+
+    placed: conv_id, turn and level of the same calls.  Calls without a level come last.
+    """
+    part = ["conv_id", "stage", "slice"]
+    sliced = lambda df: df.withColumns({"stage": F.coalesce("level", F.lit(2**31 - 1)),
+                                        "slice": F.coalesce(F.floor(F.col("turn") / SLICE_TURNS), F.lit(-(2**62)))})
+    earlier = Window.partitionBy("conv_id").orderBy("stage", "slice").rowsBetween(Window.unboundedPreceding, -1)
+    before = sliced(placed).groupBy(*part).agg(F.count("*").alias("n")).select(*part, F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    own = F.row_number().over(Window.partitionBy(*part).orderBy("turn", "position", "call_id"))
+    return sliced(linked).join(before, part).withColumn("place", (F.col("before") + own).cast("int"))
+
+
 def _faults(arguments, parameters):
     """What is wrong with a call's arguments under the parameters of its tool."""
     names = F.transform(parameters, lambda p: p["name"])
@@ -67,7 +83,9 @@ def link_tool_calls(turns: DataFrame, tools: DataFrame) -> DataFrame:
     answers = turns.where("role = 'tool' and tool_call_id is not null").select("conv_id", F.col("tool_call_id").alias("call_id"), F.col("turn").alias("answered"), "text")
     results = calls.select(*key, "turn").join(answers, key).where("answered > turn").groupBy(*key).agg(F.min_by("text", F.struct("answered", "text")).alias("result"))
     known = tools.groupBy("name").agg(F.first("parameters").alias("parameters"))
-    linked = calls.join(results, key, "left").join(_levels(calls), key, "left").join(known, "name", "left")
+    levels = _levels(calls)
+    linked = calls.join(results, key, "left").join(levels, key, "left").join(known, "name", "left")
+    linked = _numbered(linked, calls.select(*key, "turn").join(levels, key, "left"))
     parsed = F.try_parse_json("arguments")
     is_object = F.coalesce(F.startswith(F.schema_of_variant(parsed), F.lit("OBJECT")), F.lit(False))
     linked = linked.withColumn("parsed", F.when(is_object, parsed)).withColumn("given", F.col("parsed").cast("map<string,variant>"))
@@ -75,8 +93,7 @@ def link_tool_calls(turns: DataFrame, tools: DataFrame) -> DataFrame:
     used = F.map_keys(F.map_filter("given", lambda _, v: F.coalesce(F.to_json(v).rlike(r'^"\$[\w-]+"$'), F.lit(False))))
     parameters = F.filter("parameters", lambda p: ~F.array_contains(used, p["name"]))
     faults = F.when(~is_object, F.array(F.lit("arguments"))).when(F.col("parameters").isNull(), F.array(F.lit("tool"))).otherwise(_faults(given, parameters))
-    order = Window.partitionBy("conv_id").orderBy(F.col("level").asc_nulls_last(), "turn", "position", "call_id")
     return linked.select(
-        "conv_id", F.row_number().over(order).alias("place"), "call_id",
+        "conv_id", "place", "call_id",
         F.concat(faults, F.when(F.col("level").isNull(), F.array(F.lit("order"))).otherwise(F.array().cast("array<string>"))).alias("faults"),
         F.to_json(F.struct(F.col("parsed").alias("arguments"), F.col("call_id").alias("id"), "name", "result")).alias("json"))

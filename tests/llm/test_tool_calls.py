@@ -27,3 +27,10 @@ def test_links_order_and_faults(spark):
 
 def test_empty(spark):
     assert link_tool_calls(spark.createDataFrame([], TURNS), spark.createDataFrame([], TOOLS)).count() == 0
+
+
+def test_places_run_on_through_a_long_conversation(spark):
+    turns = [(1, t, "assistant", None, [("b%04d" % t, "add", '{"x":"$a%04d"}' % t), ("a%04d" % t, "add", "{}")], None) for t in range(300)]
+    got = link_tool_calls(spark.createDataFrame(turns, TURNS), spark.createDataFrame([], TOOLS)).orderBy("place").collect()
+    assert [r.place for r in got] == list(range(1, 601))
+    assert [r.call_id for r in got] == [f"{kind}{t:04d}" for kind in "ab" for t in range(300)]
