@@ -211,15 +211,19 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     meeting = stored(meeting.select("shingle", "doc_id", "n", (F.col("n") - F.col("place")).alias("after")), "meeting")
     # What copies were made from shares more of its shingles than any of them, as each copy has changes of its own.
     shares = meeting.groupBy("doc_id").agg((F.count("*") / F.first("n")).alias("share"))
-    meeting = stored(meeting.join(shares, "doc_id").select(
-        "shingle", "doc_id", "n", "after", F.max(F.struct("share", "doc_id")).over(same)["doc_id"].alias("leader")), "led")
+    meeting = meeting.join(shares, "doc_id").withColumn("leader", F.max(F.struct("share", "doc_id", "n", "after")).over(same))
+    # A similar pair has room for enough shared elements after the first that it shares.
+    fits = (100 + percent) * F.least("after", "leader.after") >= percent * (F.col("n") + F.col("leader.n"))
+    leads = (F.col("doc_id") == F.col("leader.doc_id")) & (F.col("n") == F.col("leader.n")) & (F.col("after") == F.col("leader.after"))
+    meeting = stored(meeting.select(
+        "shingle", "doc_id", "n", "after", F.col("leader.doc_id").alias("leader"), fits.alias("fits"), leads.alias("leads")), "led")
     signed = lambda x: sets.select(F.col("doc_id").alias(x), F.col("n").alias(f"{x}_n"), F.col("signature").alias(f"{x}_signature"))
-    stars = (meeting.where("doc_id != leader").select(F.greatest("doc_id", "leader").alias("a"), F.least("doc_id", "leader").alias("b"))
+    stars = (meeting.where("fits and doc_id != leader").select(F.greatest("doc_id", "leader").alias("a"), F.least("doc_id", "leader").alias("b"))
              .distinct().join(signed("a"), "a").join(signed("b"), "b").mapInArrow(_may_be_similar(percent), "a long, b long"))
     links = stored(_verified(stars, documents, width, percent), "links")
     joined = stored(components(links).withColumnsRenamed({"node": "doc_id"}), "joined")
 
-    placed = meeting.where("doc_id != leader").join(joined, "doc_id", "left")
+    placed = meeting.where("not leads").join(joined, "doc_id", "left")
     placed = stored(placed.select("shingle", "doc_id", "n", "after", F.coalesce("component", "doc_id").alias("component")), "placed")
     open_ = placed.groupBy("shingle").agg(
         F.count("*").alias("members"), F.bit_xor(F.xxhash64("doc_id")).alias("mark"), F.sum("after").alias("after"),
@@ -229,14 +233,19 @@ def near_duplicate_groups(documents: DataFrame, width: int = 5, percent: int = 8
     blocks = F.ceil(F.col("members") / BLOCK).cast("int")
     own = F.pmod(F.hash("doc_id"), blocks)
     size_class = F.floor(F.log(F.col("n")) / F.log(F.lit(100 / percent + 0.01)))  # similar sets are one class apart at most
+    # Equal classes meet in their own, so that in the next one a document needs room to match a larger one.
+    larger = (100 + percent) * F.col("after") >= 2 * percent * F.col("n")
+    classes_met = F.when(larger, F.array(size_class, size_class + 1)).otherwise(F.array(size_class))
+    least_partner = F.greatest(100 * F.col("least"), percent * F.col("n"))
     group = ["shingle", "size_class", "block"]
     together = Window.partitionBy(*group)
     groups = (placed.join(open_, "shingle").select(
-        "shingle", "doc_id", "component", "after", F.explode(F.array(size_class, size_class + 1)).alias("size_class"),
+        "shingle", "doc_id", "n", "component", "after", F.explode(classes_met).alias("size_class"),
         F.transform(F.sequence(F.lit(0), blocks - 1), lambda x: F.struct(F.least(x, own), F.greatest(x, own))).alias("blocks"))
         .withColumn("block", F.explode("blocks")).drop("blocks")
-        .withColumns({"low": F.min("component").over(together), "high": F.max("component").over(together)})
-        .where("low < high").drop("low", "high")
+        .withColumns({"low": F.min("component").over(together), "high": F.max("component").over(together), "least": F.min("n").over(together)})
+        .where((F.col("low") < F.col("high")) & (100 * (100 + percent) * F.col("after") >= percent * (100 * F.col("n") + least_partner)))
+        .drop("low", "high", "least", "n")
         .join(sets.select("doc_id", "n", "signature", F.element_at("prefix", 1).alias("lead")), "doc_id"))
     rest = groups.groupBy(*group).applyInArrow(_tree_pairs(percent), "a long, b long")
     links = links.union(_verified(rest, documents, width, percent))
