@@ -213,3 +213,11 @@ UNION ALL SELECT 'age_gender_analysis', (SELECT count(*) FROM (SELECT DISTINCT a
 UNION ALL SELECT 'anime_score_analysis', (SELECT count(*) FROM (SELECT DISTINCT anime_id FROM merged_lists))
 UNION ALL SELECT 'anime_genre_analysis', (SELECT least(count(*), 1) FROM merged_lists)
 UNION ALL SELECT 'genre_analysis', (SELECT count(*) FROM (SELECT DISTINCT genre_name FROM merged_tokens))"""
+
+TITLE_SCORE_TREND_SQL = f"""
+WITH entries AS ({LOAD_LIST_EXPORTS_SQL}),
+files AS (SELECT DISTINCT batch_id, arrived_at, exported_at FROM list_export_lines),
+firsts AS (SELECT batch_id, line_no, min(arrived_at) AS arrived_at FROM list_export_lines GROUP BY batch_id, line_no)
+SELECT anime_id, CAST(date_trunc('month', exported_at) AS DATE) AS month, CAST(avg(my_score) AS FLOAT) AS average_score
+FROM entries JOIN firsts USING (batch_id, line_no, arrived_at) JOIN files USING (batch_id, arrived_at)
+GROUP BY ALL"""

@@ -68,6 +68,23 @@ def merge_outcomes(stored: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
+def score_trend(lines: DataFrame) -> DataFrame:
+    """Mean score per title and month of export (UTC).
+
+    A file's line counts once however often the file was delivered, as it
+    stands in the earliest delivery.  Entries exported in several files count
+    in each of them.
+    """
+    parsed = classify_lines(lines, LIST_EXPORT).select(
+        "batch_id", "line_no", "arrived_at", "kind", "reason", "exported_at", "anime_id", "my_score")
+    first = parsed.groupBy("batch_id", "line_no").agg(
+        F.min(F.struct("arrived_at", "kind", "reason", "exported_at", "anime_id", "my_score")).alias("line")).select("line.*")
+    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds("exported_at") / 86400).cast("int"))
+    valid = first.where((F.col("kind") == "data") & F.col("reason").isNull())
+    return valid.groupBy("anime_id", F.trunc(day, "month").alias("month")).agg(
+        F.avg("my_score").cast("float").alias("average_score"))
+
+
 def apply_deliveries(table: KeyedTable, lines: DataFrame, layout: ExportLayout, seed: DataFrame,
                      quarantine: TableStore | None = None, quarantine_name: str | None = None) -> None:
     """Merge the valid lines of not-yet-applied deliveries into ``table``
@@ -154,6 +171,11 @@ def list_merge_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return merge_outcomes(lists(spark, data_dir), _list_lines(spark, data_dir))
 
 
+def title_score_trend(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean score per title and export month, from the delivered list exports."""
+    return score_trend(_list_lines(spark, data_dir))
+
+
 def upsert_list_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all valid list export lines into the keyed list table and return it."""
     store = session_store(spark, data_dir)

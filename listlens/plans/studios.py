@@ -6,11 +6,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from listlens.functions.genres import explode_tokens
 from listlens.operators.counting import count_by_key
 from listlens.operators.dedup import users
-from listlens.plans.common import USERS_CTE, catalog, lists
+from listlens.plans.common import TOKENS_CTE, USERS_CTE, catalog, lists
 from listlens.plans.genres import entry_totals_per_title
 from listlens.plans.titles import null_safe_user_join, user_title_pairs
+from listlens.sources.tables import read_input
 
 
 def folded_studio(studio: str = "studio") -> Column:
@@ -30,6 +32,13 @@ def name_variants(titles: DataFrame) -> DataFrame:
     return shared.where(F.col("_texts") > 1).select("folded", "studio", "titles")
 
 
+def requested_portfolios(requests: DataFrame, titles: DataFrame) -> DataFrame:
+    """Genre token counts of every studio that a request names, in one pass over the catalog."""
+    named = requests.where("studio != ''").select("studio").distinct()
+    tokens = explode_tokens(titles.select("studio", "genre").join(named, "studio", "left_semi"))
+    return tokens.groupBy("studio", "genre_name").agg(F.count(F.lit(1)).alias("count"))
+
+
 def studio_scores(entries: DataFrame, titles: DataFrame) -> DataFrame:
     per_title = entry_totals_per_title(entries).join(titles.select("anime_id", "studio"), "anime_id")
     return per_title.groupBy("studio").agg(
@@ -86,3 +95,13 @@ studio_users AS (SELECT DISTINCT c.studio, l.user_id FROM anime_lists l
 SELECT s.studio, count(*) AS users, count(*) FILTER (WHERE u.gender = 'Male') AS male,
        count(*) FILTER (WHERE u.gender = 'Female') AS female
 FROM studio_users s JOIN users u ON s.user_id IS NOT DISTINCT FROM u.user_id GROUP BY s.studio"""
+
+
+def studio_portfolio_all_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Genre token counts for every studio named in the analysis requests."""
+    return requested_portfolios(read_input(spark, data_dir, "analysis_requests"), catalog(spark, data_dir))
+
+
+STUDIO_PORTFOLIO_ALL_REQUESTS_SQL = f"""WITH {TOKENS_CTE}
+SELECT studio, genre_name, count(*) AS "count" FROM tokens
+WHERE studio <> '' AND studio IN (SELECT studio FROM analysis_requests) GROUP BY studio, genre_name"""

@@ -6,7 +6,7 @@ import pytest
 
 from support import assert_matches_sql
 from listlens.plans import export_sql as X
-from listlens.plans import ingest, jobs
+from listlens.plans import ingest, jobs, studios
 from listlens.sources.tables import TableStore
 from listlens.streaming import queries as SQ
 
@@ -18,6 +18,8 @@ CASES = {
     "list_merge_summary": (ingest.list_merge_summary, X.LIST_MERGE_SUMMARY_SQL),
     "upsert_list_entries": (ingest.upsert_list_entries, X.UPSERT_LIST_ENTRIES_SQL),
     "upsert_catalog": (ingest.upsert_catalog, X.UPSERT_CATALOG_SQL),
+    "title_score_trend": (ingest.title_score_trend, X.TITLE_SCORE_TREND_SQL),
+    "studio_portfolio_all_requests": (studios.studio_portfolio_all_requests, studios.STUDIO_PORTFOLIO_ALL_REQUESTS_SQL),
 }
 
 
