@@ -1,8 +1,9 @@
 """Line dedup: drop lines whose template an earlier document has already used.
 
 A tree of fixed depth sorts lines by their number of tokens and their first tokens; tokens with digits count as variable
-fields.  Under each leaf, lines that agree in most of their tokens are generalised to one template.  Equal lines are merged
-before they are shuffled by leaf, so a line that very many documents share is a single row there.
+fields.  Under each leaf, lines that agree in most of their further tokens are generalised to one template.  A short line has
+a leaf of its own, as one other word can change all it says.  Equal lines are merged before they are shuffled by leaf, so a
+line that very many documents share is a single row there.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from pyspark.sql import types as T
 from listlens.llm.shared import stored, table
 
 LEADING = 3  # tokens that lead to a leaf
+SHORT = 6  # tokens of a line that only matches lines with the same tokens, apart from those with digits
 FIELD = "<*>"
 HOLDS_DIGIT = re.compile("[0-9]").search
 OUTPUT_ROWS = 10_000  # that a task gathers before it passes them on
@@ -50,7 +52,7 @@ def _batches(rows: Iterator[tuple], **columns: pa.DataType) -> Iterator[pa.Recor
 
 
 def _split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    rows = ((doc_id, _number(f"{len(t)} " + " ".join(t[:LEADING])), line) for doc_id, line, t in _lines(batches))
+    rows = ((doc_id, _number(f"{len(t)} " + " ".join(t[:LEADING] if len(t) > SHORT else t)), line) for doc_id, line, t in _lines(batches))
     return _batches(rows, doc_id=pa.int64(), leaf=pa.int64(), line=pa.string())
 
 
@@ -68,7 +70,7 @@ def _templates(similarity: float):
             for _, line, first in leaf:
                 tokens = line.split(" ")
                 for number, (known, earliest) in enumerate(templates):
-                    if sum(map(eq, known, tokens)) >= similarity * len(tokens):
+                    if sum(map(eq, known, tokens)) - LEADING >= similarity * (len(tokens) - LEADING):
                         templates[number] = [a if a == b else FIELD for a, b in zip(known, tokens)], min(earliest, first)
                         break
                 else:
@@ -97,6 +99,7 @@ def _remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def drop_repeated_templates(documents: DataFrame, similarity: float = 0.7) -> DataFrame:
     """``documents`` without lines whose template also occurs in a document with a smaller id.
 
+    similarity: the share of equal tokens, behind the leading ones, from which two lines have one template.
     Adds ``n_lines`` and ``n_dropped``; columns of these names are replaced.  All rows stay, and blank lines too.  NULL
     texts stay NULL.  Rows without an id keep all lines and take none from others; rows that repeat an id count as one document.
     """

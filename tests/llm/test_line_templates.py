@@ -18,3 +18,10 @@ def test_templates_across_documents(spark):
         (1, 5, 0, rows[0][1]), (2, 2, 1, "another line"), (3, 3, 2, "Posted on a rainy day by nobody"), (4, 0, 0, None), (5, 0, 0, ""),
         (0, 1, 0, "only here"), (6, 2, 1, "new " + "x " * 5_000), (6, 1, 1, "")], key=repr)
     assert drop_repeated_templates(docs.limit(0)).count() == 0
+
+
+def test_leading_tokens_do_not_count_as_similar(spark):
+    rows = [(1, "She said to them\nShe said to her aunt\nIt rained on day 12\nWe went to town and bought some bread"),
+            (2, "She said to him\nShe said to her uncle\nIt rained on day 7\nWe went to bed and slept until noon")]
+    got = drop_repeated_templates(spark.createDataFrame(rows, "doc_id long, text string")).orderBy("doc_id").collect()
+    assert [r.text for r in got] == [rows[0][1], "She said to him\nShe said to her uncle\nWe went to bed and slept until noon"]
