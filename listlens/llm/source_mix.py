@@ -4,8 +4,9 @@ Sources form a tree, for example domain, language, source.  The budget is shared
 can't use its share leaves the rest to its siblings; since a parent never gets more than its children can use together,
 only what all siblings together lack goes to the parent's siblings.
 
-Each leaf then takes its documents in a seeded random order until its budget is used.  A leaf with a larger budget than
-tokens repeats its documents in further epochs.  The order is that of a hash, so a leaf's choice is just a limit on it.
+Each leaf then takes its documents in a seeded random order until its budget is used, or nearly so with whole documents.  A
+leaf with a larger budget than tokens repeats its documents in further epochs.  The order is that of a hash, so a leaf's
+choice is just a limit on it, and a list of the documents before it that are too long for the budget.
 """
 
 from __future__ import annotations
@@ -17,6 +18,7 @@ from listlens.llm.shared import stored, table
 
 SLICES = 4_096  # of each leaf's order; only the slice in which the budget ends is sorted
 BROADCAST_LEAVES = 1_000_000
+UNUSED = 0.05  # of a leaf's budget may be left over; to use more than that, a leaf may exceed its budget
 
 
 def _share_out(children: DataFrame, parent: list[str]) -> DataFrame:
@@ -51,8 +53,10 @@ def mix_sources(documents: DataFrame, levels: list, weights: list[dict[str, floa
 
     levels: an expression for each level of the tree; weights: for each level, weights by value (as text).  The budget is
     ``share`` of all tokens, which are words here.  A leaf takes whole documents in order and stops before the one that
-    would exceed its budget.  NULL and empty values are one node; NULL and blank texts hold no tokens and are taken if
-    their turn comes.  Rows that repeat a doc_id are taken together or not at all.  A column named ``epoch`` is replaced.
+    would exceed its budget, unless more than ``UNUSED`` of it were left and that document brings the leaf closer to it.
+    In its last epoch a leaf passes over documents of more than twice that epoch's budget; it is empty only if it has no
+    others.  NULL and empty values are one node; NULL and blank texts hold no tokens and are taken if their turn comes.
+    Rows that repeat a doc_id are taken together or not at all.  A column named ``epoch`` is replaced.
     """
     names = [f"level_{i}" for i in range(len(levels))]
     columns = [c for c in documents.columns if c != "epoch"]
@@ -68,19 +72,26 @@ def mix_sources(documents: DataFrame, levels: list, weights: list[dict[str, floa
     if plan.count() <= BROADCAST_LEAVES:
         plan = F.broadcast(plan)
 
-    drawn = sizes.join(plan, names).withColumn("draw", draw(F.col("epochs"))).withColumn("slice", F.floor(F.col("draw") / (2.0**64 / SLICES)))
-    sums = drawn.groupBy(*names, "slice").agg(F.sum("tokens").alias("here"), F.first("rest").alias("rest"))
+    drawn = sizes.join(plan, names).where("rest > 0").withColumn("draw", draw(F.col("epochs")))
+    order = stored(drawn.groupBy(*names, "draw").agg(F.sum("tokens").alias("tokens"), F.first("rest").alias("rest")), "order")
+    fitting = order.where("tokens <= 2 * rest").withColumn("slice", F.floor(F.col("draw") / (2.0**64 / SLICES)))
+    sums = fitting.groupBy(*names, "slice").agg(F.sum("tokens").alias("here"), F.first("rest").alias("rest"))
     upto = F.sum("here").over(Window.partitionBy(*names).orderBy("slice"))
     last = sums.withColumn("upto", upto).where("upto > rest").groupBy(*names).agg(
         F.min_by(F.struct("slice", (F.col("upto") - F.col("here")).alias("before")), "slice").alias("last"))
-    inside = drawn.join(last.select(*names, "last.*"), [*names, "slice"]).withColumn(
+    inside = fitting.join(last.select(*names, "last.*"), [*names, "slice"]).withColumn(
         "upto", F.col("before") + F.sum("tokens").over(Window.partitionBy(*names).orderBy("draw")))
-    limits = inside.groupBy(*names).agg(F.min(F.when(F.col("upto") > F.col("rest"), F.col("draw"))).alias("limit"))
-    limits = stored(plan.join(limits, names, "left"), "limits")
+    crossing = inside.where("upto > rest").groupBy(*names).agg(F.min(F.struct("draw", "upto", "tokens")).alias("crossing"))
+    left = F.col("rest") - (F.col("crossing.upto") - F.col("crossing.tokens"))
+    closer = (left > F.col("rest") * UNUSED) & (F.col("crossing.upto") - F.col("rest") <= left)
+    limit = F.when(F.col("crossing").isNull(), F.lit(2**63 - 1)).when(closer, F.col("crossing.draw")).otherwise(F.col("crossing.draw") - 1)
+    limits = stored(plan.join(crossing, names, "left").select(*names, "epochs", F.when(F.col("rest") > 0, limit).alias("limit")), "limits")
     if limits.count() <= BROADCAST_LEAVES:
         limits = F.broadcast(limits)
+    too_long = stored(order.where("tokens > 2 * rest").join(limits, names).where("draw <= limit").select(*names, "draw", F.lit(True).alias("too_long")), "too-long")
     taken = documents.select(*columns, *(e.alias(n) for n, e in place.items())).join(limits, names)
-    last_epoch = F.when(draw(F.col("epochs")) < F.col("limit"), F.array("epochs")).otherwise(F.array().cast("array<int>"))
+    taken = taken.withColumn("draw", draw(F.col("epochs"))).join(too_long, [*names, "draw"], "left")
+    last_epoch = F.when((F.col("draw") <= F.col("limit")) & F.col("too_long").isNull(), F.array("epochs")).otherwise(F.array().cast("array<int>"))
     whole = F.when(F.col("epochs") > 0, F.sequence(F.lit(0), F.col("epochs") - 1)).otherwise(F.array().cast("array<int>"))
     return taken.select(*columns, F.explode(F.concat(whole, last_epoch)).alias("epoch"))
 

@@ -34,3 +34,13 @@ def test_selection_fills_budgets(spark):
     again = mix_sources(docs.repartition(7), [F.col("lang")], [{"de": 1, "en": 1}], share=0.6, max_epochs=2).collect()
     assert sorted(map(repr, again)) == sorted(map(repr, picked))
     assert mix_sources(docs.limit(0), [F.col("lang")], [{}]).count() == 0
+
+
+def test_long_documents_leave_no_source_empty(spark):
+    """One source has a single document a little over its budget, the other a very long one among short ones."""
+    rows = [(0, "w " * 100, "single")] + [(i, "w " * 10, "mixed") for i in range(1, 21)] + [(21, "w " * 1_000, "mixed")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for seed in range(4):
+        picked = mix_sources(docs, [F.col("source")], [{}], share=160 / 1_300, seed=seed).collect()
+        used = {s: sum(len(r.text.split()) for r in picked if r.source == s) for s in ("single", "mixed")}
+        assert used == {"single": 100, "mixed": 80}
