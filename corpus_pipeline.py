@@ -22,9 +22,19 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep one document of each group of near duplicates, the one with the smallest id."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    return docs.join(stored(groups.where("component_id != doc_id").select("doc_id").distinct(), "copies"), "doc_id", "left_anti").select(*docs.columns)
+    """Keep one document of each group of near duplicates, the one with the smallest id, and one row of each document.
+
+    Rows that repeat a doc_id are one document, and so are rows without a doc_id that have equal texts.  A document without
+    an id stays only if its group has none with an id.
+    """
+    unnamed = F.lit(2**62) + F.xxhash64("text").bitwiseAND(F.lit(2**62 - 1))  # behind usual ids
+    named = docs.withColumn("own_id", F.coalesce(F.col("doc_id").cast("long"), unnamed))
+    groups = near_duplicates.near_duplicate_groups(named.select(F.col("own_id").alias("doc_id"), "text"))
+    copies = stored(groups.where("component_id != doc_id").select(F.col("doc_id").alias("own_id")).distinct(), "copies")
+    repeated = stored(named.groupBy("own_id").count().where("count > 1").select("own_id"), "repeated")
+    kept = named.join(copies, "own_id", "left_anti")
+    first = kept.join(repeated, "own_id", "left_semi").groupBy("own_id").agg(F.min(F.struct(*docs.columns)).alias("row"))
+    return kept.join(repeated, "own_id", "left_anti").select(*docs.columns).union(first.select("row.*"))
 
 
 def cut_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
