@@ -51,7 +51,7 @@ def search(query: np.ndarray, own: int, ids: np.ndarray, steps: list[tuple[int,
             if query[term]:
                 scores[rows] += query[term] * weights
                 touched[rows] = True
-        if least is None:
+        if least is None or least <= 0:  # rows without any posting score 0
             rows = np.arange(len(scores))
         else:
             rows = np.flatnonzero(touched & (scores + (reach[split - 1] if split else 0) >= least))

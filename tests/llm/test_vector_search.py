@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import numpy as np
 import pytest
 
 from listlens.llm import vector_search as V
@@ -32,3 +33,9 @@ def test_few_and_none(spark):
     two = spark.createDataFrame([(1, [1, 2]), (2, [3, 4])], schema)
     assert sorted(map(tuple, V.top_k(two, two).collect())) == [(1, 1, 2, 11), (2, 1, 1, 11)]
     assert V.top_k(two.limit(0), two).count() == V.top_k(two, two.limit(0)).count() == 0
+
+
+def test_zero_vector_in_a_later_step_beats_negative_scores():
+    vectors = np.array([[1], [2], [4], [0]])
+    steps = [(0, V.Postings(vectors[:2])), (2, V.Postings(vectors[2:]))]
+    assert V.search(np.array([-1]), -1, np.arange(4), steps, 1) == [(0, 3)]
