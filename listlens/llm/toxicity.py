@@ -42,16 +42,16 @@ class Lexicon:
     """Words and beginnings (ending in ``*``) in a trie, with an automaton that is built as words are looked up."""
 
     def __init__(self, entries: list[str], harmless: frozenset[str] = frozenset()):
-        self.harmless, self.children, self.ends = harmless, [{}], [""]
+        self.harmless, self.children, self.ends = harmless, [{}], [set()]
         for entry in entries:
             at = 0
             for letter in entry.rstrip("*"):
                 if letter not in self.children[at]:
                     self.children[at][letter] = len(self.children)
                     self.children.append({})
-                    self.ends.append("")
+                    self.ends.append(set())
                 at = self.children[at][letter]
-            self.ends[at] = "begins" if entry.endswith("*") else "long" if len(entry) >= EDITABLE else "word"
+            self.ends[at].add("begins" if entry.endswith("*") else "long" if len(entry) >= EDITABLE else "word")
         self.states: dict[frozenset, State] = {}
         self.start, self.known = self._state({(0, 0)}), {}
 
@@ -59,7 +59,7 @@ class Lexicon:
         places = places | {(child, 1) for node, edits in places if not edits for child in self.children[node].values()}
         key = frozenset(places)
         if key not in self.states:
-            ends = {(self.ends[node], edits) for node, edits in key}
+            ends = {(end, edits) for node, edits in key for end in self.ends[node]}
             verdict = "begins" if ("begins", 0) in ends else "exact" if ends & {("word", 0), ("long", 0)} else "edited" if ("long", 1) in ends else None
             self.states[key] = State(key, verdict)
         return self.states[key]
@@ -168,8 +168,8 @@ def fit_toxicity(documents: DataFrame, labels: DataFrame) -> Model:
     clean = {r.term: r.n for r in clean.toLocalIterator()}
     telling = sorted((t for t in uses if 20 * clean.get(t, 0) <= uses[t]), key=lambda t: (not t.endswith("*"), len(t), t))
     entries: list[str] = []
-    for term in telling:  # a beginning stands for all longer entries
-        if not any(term.rstrip("*")[:n] + "*" in entries for n in BEGINNINGS):
+    for term in telling:  # a beginning stands for all longer ones; words stay beside it, as only they match with an edit
+        if not term.endswith("*") or not any(term.rstrip("*")[:n] + "*" in entries for n in BEGINNINGS):
             entries.append(term)
     seen = stored(sample.mapInArrow(_evidence_rows(entries), "toxic int, kind string, edited array<string>"), "evidence")
     edited = seen.select("toxic", F.explode("edited").alias("word")).groupBy("word").agg(F.min("toxic").alias("only_toxic")).collect()

@@ -51,3 +51,10 @@ def test_odd_rows(spark):
     assert sorted(r.score for r in X.score_toxicity(docs, model).collect()) == [0.01, 0.01, 0.9]
     none = spark.createDataFrame([], "doc_id long, toxic int")
     assert X.score_toxicity(docs, X.fit_toxicity(docs, none)).where("score >= 0.5").count() == 0
+
+
+def test_words_below_a_learned_beginning_match_with_an_edit(spark):
+    texts = [f"a{i} villain b{i}" for i in range(6)] + [f"a{i} villa{i}s b{i}" for i in range(8)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    lexicon = X.Lexicon(X.fit_toxicity(docs, docs.select("doc_id", F.lit(1).alias("toxic"))).entries)
+    assert [lexicon.match(w) for w in ("villany", "villain", "1illain", "million")] == ["exact", "exact", "edited", None]
