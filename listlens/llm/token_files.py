@@ -8,8 +8,6 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterator
-from functools import lru_cache
-from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -17,12 +15,11 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from listlens.llm.encoding import TextEncoder
 from listlens.llm.grammar import Grammar, compress
 from listlens.llm.shared import stored, table
 
-SHARD_IDS = 2_000_000  # ids of a shard, unless a single document has more
-CACHED_WORDS = 200_000
-BLANKS = str.maketrans("\t\n\r", "   ")
+SHARD_IDS = 1_000_000  # ids of a shard, unless a single document has more
 SHARD = ("part int, number int, n_ids long, base int, doc_ids array<long>, counts array<long>, rules binary, "
          "lengths binary, sequence binary")
 ARROW_SHARD = pa.schema([
@@ -31,41 +28,13 @@ ARROW_SHARD = pa.schema([
     ("rules", pa.binary()), ("lengths", pa.binary()), ("sequence", pa.binary())])
 
 
-class Encoder:
-    """Encodes texts word by word and remembers the ids of words.
-
-    Right for tokenizers that drop white space before they split, so that no token spans two words.
-    """
-
-    def __init__(self, tokenizer: str):
-        from tokenizers import Tokenizer
-
-        self.tokenizer = Tokenizer.from_str(tokenizer)
-        self.base = self.tokenizer.get_vocab_size(with_added_tokens=True)
-        self.known: dict[str, list[int]] = {}
-
-    def encode(self, texts: list[str | None], end_id: int) -> list[np.ndarray]:
-        words = [(t or "").translate(BLANKS).split(" ") for t in texts]
-        if len(self.known) > CACHED_WORDS:
-            self.known.clear()
-        new = list(set(chain.from_iterable(words)) - self.known.keys())
-        self.known.update(zip(new, (e.ids for e in self.tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-        get = self.known.__getitem__
-        return [np.array([*chain.from_iterable(map(get, w)), end_id], dtype=np.int32) for w in words]
-
-
-@lru_cache(maxsize=2)
-def _encoder(tokenizer: str) -> Encoder:
-    return Encoder(tokenizer)
-
-
 def _writer(tokenizer, end_id: int):
     def shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, part, number = _encoder(tokenizer.value), TaskContext.get().partitionId(), 0
+        encoder, part, number = TextEncoder(tokenizer.value, parse_special=True), TaskContext.get().partitionId(), 0
         doc_ids, ids, held = [], [], 0
 
         def shard() -> pa.RecordBatch:
-            packed = compress(np.concatenate(ids), encoder.base)
+            packed = compress(np.concatenate(ids), encoder.size)
             row = (part, number, held, packed.base, doc_ids, list(map(len, ids)), packed.rules.astype("<i4").tobytes(),
                    packed.lengths.astype("<i8").tobytes(), packed.sequence.astype("<i4").tobytes())
             return pa.RecordBatch.from_arrays([pa.array([v], f.type) for v, f in zip(row, ARROW_SHARD)], schema=ARROW_SHARD)
@@ -74,7 +43,7 @@ def _writer(tokenizer, end_id: int):
             for begin in range(0, batch.num_rows, 200):
                 some = batch.slice(begin, 200)
                 doc_ids += some.column(0).to_pylist()
-                new = encoder.encode(some.column(1).to_pylist(), end_id)
+                new = [np.array([*encoder.encode(t or ""), end_id], dtype=np.int32) for t in some.column(1).to_pylist()]
                 ids += new
                 held += sum(map(len, new))
                 if held >= SHARD_IDS:
@@ -91,7 +60,7 @@ def write_tokens(documents: DataFrame, tokenizer_file: str, end_id: int, path: s
 
     Every document ends with ``end_id``; NULL and empty texts have only that id.  Rows with the same id follow each other
     in the order of their texts, rows without an id come first.  Other columns are ignored.  Without a ``path`` the table
-    goes to the session's shared folder.  The tokenizer must drop white space (see ``Encoder``).
+    goes to the session's shared folder.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         tokenizer = documents.sparkSession.sparkContext.broadcast(file.read())
