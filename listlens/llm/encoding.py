@@ -10,6 +10,7 @@ import json
 import re
 from functools import cached_property
 
+import numpy as np
 import tiktoken
 
 # Characters for which both libraries agree on letters, digits, blanks and lower case, and which no normaliser changes.
@@ -60,9 +61,10 @@ class TextEncoder:
         tokenizer.encode_special_tokens = not self._parse_special
         return tokenizer
 
-    def encode(self, text: str) -> list[int]:
+    def encode(self, text: str) -> np.ndarray:
+        """The ids of ``text`` as unsigned 32-bit integers."""
         if not PLAIN.fullmatch(text) or self._parse_special and SPECIAL.search(text):
-            return self._library.encode(text, add_special_tokens=False).ids
+            return np.array(self._library.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
         if self._word_ends:
             text = "".join([piece + "\n" for piece in WORD_PIECE.findall(text.lower())])
-        return self._merges.encode_ordinary(text)
+        return self._merges.encode_to_numpy(text, disallowed_special=())

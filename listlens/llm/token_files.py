@@ -43,7 +43,7 @@ def _writer(tokenizer, end_id: int):
             for begin in range(0, batch.num_rows, 200):
                 some = batch.slice(begin, 200)
                 doc_ids += some.column(0).to_pylist()
-                new = [np.array([*encoder.encode(t or ""), end_id], dtype=np.int32) for t in some.column(1).to_pylist()]
+                new = [np.append(encoder.encode(t or ""), np.uint32(end_id)) for t in some.column(1).to_pylist()]
                 ids += new
                 held += sum(map(len, new))
                 if held >= SHARD_IDS:

@@ -24,4 +24,4 @@ def test_same_ids_as_the_library(name, parse_special):
     rng = random.Random(3)
     pieces = [*"aeiou tns'  \n\t\r.,12ABCÉÜß<|>_", "'re", "'LL", " <|endoftext|> ", "ΑΣ", "日本", "́", "\x1c", " ", "İ", "🙂"]
     texts += ["".join(rng.choice(pieces if rng.random() < 0.9 else plain) for _ in range(rng.randrange(30))) for _ in range(3_000)]
-    assert [encoder.encode(t) for t in texts] == [library.encode(t, add_special_tokens=False).ids for t in texts]
+    assert [encoder.encode(t).tolist() for t in texts] == [library.encode(t, add_special_tokens=False).ids for t in texts]
