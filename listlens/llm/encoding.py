@@ -14,12 +14,14 @@ import numpy as np
 import tiktoken
 
 # Characters for which both libraries agree on letters, digits, blanks and lower case, and which no normaliser changes.
-PLAIN = re.compile("[\t\n\r -~¡-įĲ-Ɂ‐-‧€]*")
+PLAIN = re.compile("[\t\n\r -~¡-įĲ-ſ‐-‧€]*")
 SPECIAL = re.compile(r"<\|\w+\|>")
 BYTE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-# Lower-cased words, single digits and runs of signs; the digits of Latin-1 that are no decimals count as digits.
-WORD_PIECE = re.compile(r"'s|'t|'re|'ve|'m|'ll|'d|[^\W\d_²³¹¼½¾]+|[\d²³¹¼½¾]|(?:[^\w\s]|_)+")
+# Words, endings after an apostrophe, single digits and runs of signs of a plain text in lower case.
+LETTERS, DIGITS = "a-zªµºß-öø-ſ", "0-9²³¹¼½¾"
+WORD_PIECE = re.compile(f"[{LETTERS}]+|'(?:[stmd]|re|ve|ll)|[{DIGITS}]|[^\\s{LETTERS}{DIGITS}]+")
 WORD_END = "</w>"
+LONG_TEXT = 1_000_000
 
 
 def _byte_alphabet() -> dict[str, int]:
@@ -66,5 +68,7 @@ class TextEncoder:
         if not PLAIN.fullmatch(text) or self._parse_special and SPECIAL.search(text):
             return np.array(self._library.encode(text, add_special_tokens=False).ids, dtype=np.uint32)
         if self._word_ends:
-            text = "".join([piece + "\n" for piece in WORD_PIECE.findall(text.lower())])
-        return self._merges.encode_to_numpy(text, disallowed_special=())
+            text = "\n".join(WORD_PIECE.findall(text.lower())) + "\n"
+        if len(text) > LONG_TEXT:  # slower, but without a Python object for each id
+            return self._merges.encode_to_numpy(text, disallowed_special=())
+        return np.array(self._merges.encode_ordinary(text), dtype=np.uint32)

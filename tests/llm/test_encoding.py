@@ -20,7 +20,7 @@ def test_same_ids_as_the_library(name, parse_special):
     library.encode_special_tokens = not parse_special
     assert encoder.size == library.get_vocab_size()
     plain = [chr(c) for c in range(0x2100) if PLAIN.fullmatch(chr(c))]
-    texts = ["", " ", "long " * 9_000, *(f"a{c}b 1{c}2 '{c} \n{c} \n" for c in plain)]
+    texts = ["", " ", "long " * 9_000, "Long, " * 200_000, *(f"a{c}b 1{c}2 '{c} \n{c} \n" for c in plain)]
     rng = random.Random(3)
     pieces = [*"aeiou tns'  \n\t\r.,12ABCÉÜß<|>_", "'re", "'LL", " <|endoftext|> ", "ΑΣ", "日本", "́", "\x1c", " ", "İ", "🙂"]
     texts += ["".join(rng.choice(pieces if rng.random() < 0.9 else plain) for _ in range(rng.randrange(30))) for _ in range(3_000)]
