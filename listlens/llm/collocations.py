@@ -9,11 +9,12 @@ by their words.  Every occurrence of a phrase is counted in it, so the counts do
 from __future__ import annotations
 
 from array import array
-from collections import Counter
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -25,11 +26,13 @@ LONGEST = 3  # words of a phrase
 SHARDS = 4
 BITS = 1 << 27  # of the bitmap that marks candidates
 BITMAP_ROW = 1 << 15  # bits of each row that Spark's bitmap functions make
-HELD_PHRASES = 2_000_000  # hashes that a task gathers before it counts them
-HELD_TEXTS = 200_000  # the same for phrases in words
 DOCUMENTS = 1_000  # documents taken together
+SLICE = 400_000  # the same for words
+KNOWN_WORDS = 500_000  # a task forgets the words that it has numbered beyond these
+HELD = 3_000_000  # phrases that a task gathers before it counts them
+NUMBER = 21  # bits of a word's number: enough for KNOWN_WORDS and the new ones of a slice
 SPREAD = 64  # parts in which the best phrases of a language are looked for
-END, BLANK = 0, 1  # numbers of the end of a piece and of the nothing between two blanks
+END = 0  # the number of the end of a piece
 #: Lower case; tabs become blanks, and signs and line breaks that end a piece become line breaks.
 PIECES = bytes(10 if chr(b) in ".,;:!?\n\v\f\r" else 32 if b == 9 else LOWER[b] for b in range(256))
 
@@ -40,7 +43,7 @@ class Vocabulary(dict):
     def __init__(self):
         super().__init__()
         self.names, self.hashes = [], array("Q")
-        self[b"\n"], self[b""]  # END and BLANK
+        self[b"\n"]  # END
 
     def __missing__(self, word: bytes) -> int:
         self[word] = number = len(self.names)
@@ -48,25 +51,27 @@ class Vocabulary(dict):
         self.hashes.append(xxhash.xxh3_64_intdigest(word))
         return number
 
-    def read(self, texts: list[str | None]) -> np.ndarray:
-        """The numbers of all words of ``texts``, with an END after each piece."""
-        marked = "\n".join([t or "" for t in texts]).encode().translate(PIECES).replace(b"\n", b" \n ")
-        numbers = np.fromiter(map(self.__getitem__, marked.split(b" ")), dtype=np.int64)
-        return numbers[numbers != BLANK]
 
+def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, int, Vocabulary]]:
+    """Numbered words of documents of one language, with an END after each piece, and how many of them phrases begin at.
 
-def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, Vocabulary]]:
-    """The words of some documents of one language at a time."""
+    The words behind these only complete the last phrases.
+    """
     vocabulary = Vocabulary()
     for batch in batches:
         for begin in range(0, batch.num_rows, DOCUMENTS):
             by_lang = {}
             for lang, text in zip(*(c.to_pylist() for c in batch.slice(begin, DOCUMENTS).columns)):
-                by_lang.setdefault(lang, []).append(text)
+                by_lang.setdefault(lang, []).append(text or "")
             for lang, texts in by_lang.items():
-                if len(vocabulary) > HELD_TEXTS:
-                    vocabulary = Vocabulary()
-                yield lang, vocabulary.read(texts), vocabulary
+                marked = "\n".join(texts).encode().translate(PIECES).replace(b"\n", b" \n ")
+                words = [word for word in marked.split(b" ") if word]
+                for first in range(0, len(words), SLICE):
+                    if len(vocabulary) > KNOWN_WORDS:
+                        vocabulary = Vocabulary()
+                    some = words[first : first + SLICE + LONGEST - 1]
+                    numbers = np.fromiter(map(vocabulary.__getitem__, some), dtype=np.int64, count=len(some))
+                    yield lang, numbers, min(SLICE, len(words) - first), vocabulary
 
 
 def _hashed(lang: str, numbers: np.ndarray, vocabulary: Vocabulary) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -89,11 +94,11 @@ def _mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         phrases, n = np.unique(np.concatenate(held), return_counts=True)
         return pa.RecordBatch.from_pydict({"shard": np.full(len(n), shard, np.int32), "phrase": phrases.view(np.int64), "n": n})
 
-    for read in _read(batches):
-        for hashes, whole in _hashed(*read):
-            held.append(hashes[whole])
+    for lang, numbers, begins, vocabulary in _read(batches):
+        for hashes, whole in _hashed(lang, numbers, vocabulary):
+            held.append(hashes[:begins][whole[:begins]])
             size += len(held[-1])
-        if size >= HELD_PHRASES:
+        if size >= HELD:
             yield counted()
             held, size = [], 0
     if size:
@@ -102,7 +107,8 @@ def _mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _candidates(texts: DataFrame, least_count: int) -> np.ndarray:
     """A bitmap with the bits of all phrases that may occur ``least_count`` times."""
-    mined = texts.mapInArrow(_mine, "shard int, phrase long, n long").groupBy("shard", "phrase").agg(F.sum("n").alias("n"))
+    mined = texts.mapInArrow(_mine, "shard int, phrase long, n long").repartition("phrase")  # tasks have counted their part
+    mined = mined.groupBy("shard", "phrase").agg(F.sum("n").alias("n"))
     frequent = mined.where(F.col("n") >= -(-least_count // SHARDS)).select((F.pmod("phrase", F.lit(BITS)) + 1).alias("bit"))
     rows = frequent.groupBy(F.bitmap_bucket_number("bit").alias("row")).agg(
         F.bitmap_construct_agg(F.bitmap_bit_position("bit")).alias("bits")).collect()  # 16 MB at most
@@ -114,33 +120,32 @@ def _candidates(texts: DataFrame, least_count: int) -> np.ndarray:
 
 def _count(bitmap):
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        marked, counts = bitmap.value, Counter()
-
-        def sent() -> pa.RecordBatch:
-            return pa.RecordBatch.from_pydict({
-                "lang": pa.array([lang for lang, _ in counts], pa.string()), "n": pa.array(counts.values(), pa.int64()),
-                "phrase": pa.array([p if p is None else p.decode() for _, p in counts], pa.string())})
-
-        for lang, numbers, vocabulary in _read(batches):
-            counts[lang, None] += int((numbers != END).sum())
-            shorter = None
+        marked, held, known, all_words = bitmap.value, defaultdict(list), None, Counter()
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            names = pa.array(known.names, pa.binary()).cast(pa.string())
+            for (lang, size), keys in held.items():
+                phrases, n = np.unique(np.concatenate(keys), return_counts=True)
+                words = [names.take(pa.array(phrases >> NUMBER * k & (1 << NUMBER) - 1)) for k in range(size)]
+                yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(n), pa.string()), "n": n,
+                                                  "phrase": pc.binary_join_element_wise(*reversed(words), " ")})
+            held.clear()
+
+        for lang, numbers, begins, vocabulary in _read(batches):
+            if known and (vocabulary is not known or sum(len(keys) for parts in held.values() for keys in parts) >= HELD):
+                yield from counted()
+            known = vocabulary
+            all_words[lang] += int((numbers[:begins] != END).sum())
+            keys = 0
             for size, (hashes, whole) in enumerate(_hashed(lang, numbers, vocabulary), start=1):
+                keys = numbers if size == 1 else keys[:-1] << NUMBER | numbers[size - 1 :]
                 bit = (hashes & np.uint64(BITS - 1)).astype(np.int64)
                 taken = whole & (marked[bit >> 3] >> (bit & 7).astype(np.uint8) & 1).astype(bool)
-                if shorter is not None:  # both shorter phrases within a frequent one are frequent
-                    taken &= (shorter[:-1] >= 0) & (shorter[1:] >= 0)
-                at = np.flatnonzero(taken)
-                keys = numbers[at] if shorter is None else shorter[at] << 32 | numbers[at + size - 1]
-                _, first, which, n = np.unique(keys, return_index=True, return_inverse=True, return_counts=True)
-                shorter = np.full(len(taken), -1)
-                shorter[at] = which
-                for begin, found in zip(at[first].tolist(), n.tolist()):
-                    counts[lang, b" ".join([vocabulary.names[w] for w in numbers[begin : begin + size]])] += found
-            if len(counts) >= HELD_TEXTS:
-                yield sent()
-                counts.clear()
-        if counts:
-            yield sent()
+                held[lang, size].append(keys[:begins][taken[:begins]])
+        if known:
+            yield from counted()
+            yield pa.RecordBatch.from_pydict({"lang": pa.array(list(all_words), pa.string()), "n": pa.array(all_words.values(), pa.int64()),
+                                              "phrase": pa.nulls(len(all_words), pa.string())})
 
     return count
 

@@ -5,7 +5,10 @@ from __future__ import annotations
 import random
 import re
 from collections import Counter
+from types import SimpleNamespace
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
 from listlens.llm import collocations as C
@@ -48,6 +51,23 @@ def test_same_as_a_plain_count(spark, monkeypatch, partitions, bits):
         assert set(map(tuple, C.collocations(frame, least, covered).collect())) == collocations(rows, least, covered)
 
 
+def test_counts_in_small_slices(monkeypatch):
+    for name, size in (("SLICE", 7), ("KNOWN_WORDS", 20), ("HELD", 50), ("BITS", 1 << 15)):
+        monkeypatch.setattr(C, name, size)
+    rng = random.Random(8)
+    texts = [" ".join(rng.choices([f"w{i}" for i in range(60)] + ["end.", ""], k=rng.randrange(50))) for _ in range(60)]
+    everything = SimpleNamespace(value=np.full(C.BITS // 8, 255, dtype=np.uint8))
+    expected, got = Counter(), Counter()
+    for piece in re.split("[.]", ".".join(texts)):
+        words = piece.split()
+        expected[None] += len(words)
+        expected.update(" ".join(words[i : i + k]) for k in (1, 2, 3) for i in range(len(words) - k + 1))
+    for batch in C._count(everything)(iter([pa.RecordBatch.from_pydict({"lang": ["en"] * 60, "text": texts})])):
+        for row in batch.to_pylist():
+            got[row["phrase"]] += row["n"]
+    assert got == expected
+
+
 def test_large_counts_stay_exact(spark, monkeypatch):
     n = 4_000_000_007
     counts = spark.createDataFrame([("en", "a b", n), ("en", "a", n + 2), ("en", "b", n + 1), ("en", None, 3 * n)], "lang string, phrase string, n long")
