@@ -4,7 +4,7 @@ Rows carry an application order -- here (arrived_at, batch_id, line_no) of
 the export line that wrote them, NULL for rows that were already stored.
 The merge keeps, per key, the row with the greatest order, so applying the
 same lines twice, or in a different micro-batch split, gives the same
-table.  It is one aggregation with partial merging on the key.
+table.
 """
 
 from __future__ import annotations
@@ -28,23 +28,39 @@ def as_stored(rows: DataFrame, columns: list[str]) -> DataFrame:
                        F.lit(None).cast("long").alias("_batch_id"), F.lit(None).cast("long").alias("_line_no"))
 
 
-def upsert_by_key(existing: DataFrame, incoming: DataFrame, key: str, columns: list[str],
-                  cluster_by: str | None = None, partitions: int | None = None) -> DataFrame:
-    """One row per key: the row with the greatest order across both inputs.
+def _row(key: str, columns: list[str]) -> F.Column:
+    """Order and values of a row, to be compared as a whole."""
+    return F.struct(*ORDER_COLUMNS, *[c for c in columns if c != key])
+
+
+def _unpacked(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    return rows.select(*[F.col(c) if c == key else F.col(f"_row.{c}") for c in [*columns, *ORDER_COLUMNS]])
+
+
+def latest_rows(rows: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """One row per key: the one with the greatest order, of equal ones the one with the greatest values.
 
     NULL orders sort first, so a stored row survives only when no line
     names its key.  The whole row wins, NULL fields included.
+    """
+    return _unpacked(rows.groupBy(key).agg(F.max(_row(key, columns)).alias("_row")), key, columns)
+
+
+def upsert_by_key(existing: DataFrame, incoming: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """The latest row of each key across both inputs, in one aggregation with partial merging."""
+    both = [df.select(*columns, *ORDER_COLUMNS) for df in (existing, incoming)]
+    return latest_rows(both[0].unionByName(both[1]), key, columns)
+
+
+def apply_changes(base: DataFrame, changes: DataFrame, key: str, columns: list[str]) -> DataFrame:
+    """:func:`upsert_by_key` for a ``base`` with one row per key and few changes.
 
-    With ``cluster_by`` (a column derived from the key, such as a hash
-    bucket) rows are first clustered on it, so every output partition holds
-    whole clusters and a partitioned write produces one file per cluster.
+    The base is joined to the changes instead of being aggregated: while
+    the changes are small enough to be broadcast, none of its rows is shuffled.
     """
-    values = [c for c in columns if c != key]
-    extra = [cluster_by] if cluster_by else []
-    both = existing.select(*columns, *ORDER_COLUMNS, *extra).unionByName(
-        incoming.select(*columns, *ORDER_COLUMNS, *extra))
-    if cluster_by:
-        both = both.repartition(partitions, cluster_by) if partitions else both.repartition(cluster_by)
-    latest = both.groupBy(*extra, key).agg(F.max(F.struct(*ORDER_COLUMNS, *values)).alias("_w"))
-    return latest.select(key, *[F.col(f"_w.{c}").alias(c) for c in values],
-                         *[F.col(f"_w.{c}").alias(c) for c in ORDER_COLUMNS], *extra)
+    latest = latest_rows(changes, key, columns)
+    updated = base.join(latest.select(key, _row(key, columns).alias("_new")), key, "left")
+    updated = updated.select(key, F.greatest(_row(key, columns), "_new").alias("_row"))
+    known = base.select(key).join(latest.select(key), key, "left_semi")
+    added = latest.join(known, key, "left_anti").select(*columns, *ORDER_COLUMNS)
+    return _unpacked(updated, key, columns).unionByName(added)

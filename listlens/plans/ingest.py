@@ -24,7 +24,7 @@ from listlens.sources.exports import (
     valid_rows,
 )
 from listlens.sources.keyed import KeyedTable
-from listlens.sources.schemas import CATALOG_COLUMNS, LIST_COLUMNS
+from listlens.sources.schemas import ANIME_CATALOG, ANIME_LISTS, LIST_COLUMNS
 from listlens.sources.tables import TableStore, read_input, session_store
 
 
@@ -85,43 +85,33 @@ def score_trend(lines: DataFrame) -> DataFrame:
         F.avg("my_score").cast("float").alias("average_score"))
 
 
-def apply_deliveries(table: KeyedTable, lines: DataFrame, layout: ExportLayout, seed: DataFrame,
-                     quarantine: TableStore | None = None, quarantine_name: str | None = None) -> None:
+def apply_deliveries(table: KeyedTable, lines: DataFrame, layout: ExportLayout, seed: DataFrame) -> None:
     """Merge the valid lines of not-yet-applied deliveries into ``table``
-    (starting from ``seed`` when the table does not exist yet) and record
-    them; rejected lines of those deliveries go to quarantine."""
+    (starting from ``seed`` when the table does not exist yet), together with
+    the record of these deliveries and their rejected lines."""
+    table.create(seed)
     pending = lines.join(table.applied_deliveries(), ["batch_id", "arrived_at"], "left_anti")
+    if pending.isEmpty():
+        return
     classified = classify_lines(pending, layout)
-    table.merge(with_line_order(valid_rows(classified, layout)), seed=seed)
-    if quarantine is not None and quarantine_name:
-        quarantine.append(quarantine_name, rejected_rows(classified))
-    table.record_deliveries(pending.select("batch_id", "arrived_at"))
-
-
-# Hash buckets of the keyed tables.  A merge handles one bucket per task, so
-# size it for about 1 GB per bucket (the setting is read when a table is
-# first created; changing it later needs a rewrite).
-BUCKETS_SETTING = "listlens.keyed.buckets"
+    table.merge(with_line_order(valid_rows(classified, layout)), deliveries=pending.select("batch_id", "arrived_at").distinct(),
+                rejects=rejected_rows(classified))
 
 
 def list_table(store: TableStore) -> KeyedTable:
-    buckets = int(store.spark.conf.get(BUCKETS_SETTING, "64"))
-    return KeyedTable(store, "anime_lists", "id", LIST_COLUMNS, buckets=buckets)
+    return KeyedTable(store, "anime_lists", ANIME_LISTS)
 
 
 def catalog_table(store: TableStore) -> KeyedTable:
-    # The catalog is bounded (tens of thousands of titles): a few buckets suffice.
-    return KeyedTable(store, "anime_catalog", "anime_id", CATALOG_COLUMNS, buckets=8)
+    return KeyedTable(store, "anime_catalog", ANIME_CATALOG)
 
 
 def refresh_keyed_tables(spark: SparkSession, data_dir: str, store: TableStore) -> tuple[KeyedTable, KeyedTable]:
     """Seed the store's keyed tables from the stored inputs when missing and
     apply every delivered export file to them."""
     entries, titles = list_table(store), catalog_table(store)
-    apply_deliveries(entries, read_input(spark, data_dir, "list_export_lines"), LIST_EXPORT,
-                     lists(spark, data_dir), store, "list_export_rejects")
-    apply_deliveries(titles, read_input(spark, data_dir, "catalog_export_lines"), CATALOG_EXPORT,
-                     catalog(spark, data_dir), store, "catalog_export_rejects")
+    apply_deliveries(entries, read_input(spark, data_dir, "list_export_lines"), LIST_EXPORT, lists(spark, data_dir))
+    apply_deliveries(titles, read_input(spark, data_dir, "catalog_export_lines"), CATALOG_EXPORT, catalog(spark, data_dir))
     return entries, titles
 
 
@@ -180,8 +170,7 @@ def upsert_list_entries(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all valid list export lines into the keyed list table and return it."""
     store = session_store(spark, data_dir)
     table = list_table(store)
-    apply_deliveries(table, _list_lines(spark, data_dir), LIST_EXPORT, lists(spark, data_dir),
-                     store, "list_export_rejects")
+    apply_deliveries(table, _list_lines(spark, data_dir), LIST_EXPORT, lists(spark, data_dir))
     return table.rows()
 
 
@@ -189,6 +178,5 @@ def upsert_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge all valid catalog export lines into the keyed catalog and return it."""
     store = session_store(spark, data_dir)
     table = catalog_table(store)
-    apply_deliveries(table, _catalog_lines(spark, data_dir), CATALOG_EXPORT, catalog(spark, data_dir),
-                     store, "catalog_export_rejects")
+    apply_deliveries(table, _catalog_lines(spark, data_dir), CATALOG_EXPORT, catalog(spark, data_dir))
     return table.rows()

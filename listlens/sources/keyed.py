@@ -1,89 +1,122 @@
-"""A keyed table in a :class:`TableStore`, updated by upserts.
-
-The table is partitioned by a hash bucket of its key.  A merge reads only
-the buckets the incoming rows touch (when asked to), merges them with
-:func:`upsert_by_key`, stages the result and overwrites just those bucket
-folders (dynamic partition overwrite), so a small batch of changes does not
-rewrite the whole table.  Rows keep their application order in hidden
-columns, which makes every merge idempotent.
-
-Applied deliveries are recorded in ``<name>_deliveries`` so a rerun can skip
-them; because of the stored order, reapplying one would change nothing
-anyway.
+"""A keyed table in a :class:`TableStore`: a base and the changes since.
+
+A merge only writes its own rows, however large the table is.  Reading
+applies the changes to the base; once they reach a quarter of the base, or
+very many merges have followed each other, a new base is written.  So the
+work of all merges together stays in proportion to their rows.
+
+Each merge is one commit.  Its rows, the deliveries it applied and the
+lines it refused are written to a folder of their own first, and count from
+the moment the commit's single row is in the table's log.  A merge that
+stops before leaves the table as it was and can be repeated; a repeated one changes nothing, as rows keep
+their application order.  One writer at a time may merge into a table.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType, TimestampType
 
-from listlens.operators.upsert import ORDER_COLUMNS, as_stored, upsert_by_key
-from listlens.sources.tables import TableStore
+from listlens.operators.upsert import ORDER_COLUMNS, apply_changes, as_stored, latest_rows
+from listlens.sources.schemas import REJECTS
+from listlens.sources.tables import TableStore, conform
 
-BUCKET = "_bucket"
+LOG = "number long, base boolean, folder string, rows long"
+ORDER = [StructField(name, kind) for name, kind in zip(ORDER_COLUMNS, (TimestampType(), LongType(), LongType()))]
 DELIVERIES = StructType([StructField("batch_id", LongType()), StructField("arrived_at", TimestampType())])
+COMPACTED_SHARE = 0.25  # changes per base row from which on a new base is written
+MOST_COMMITS = 50
 
 
 class KeyedTable:
-    def __init__(self, store: TableStore, name: str, key: str, columns: list[str], buckets: int = 64):
+    def __init__(self, store: TableStore, name: str, schema: StructType):
+        """The table ``name`` with the columns of ``schema``, the first of which is its key."""
         self.store = store
         self.name = name
-        self.key = key
-        self.columns = list(columns)
-        self.buckets = buckets
-
-    def _bucket(self) -> F.Column:
-        return F.pmod(F.xxhash64(F.col(self.key)), F.lit(self.buckets))
+        self.schema = schema
+        self.columns = schema.fieldNames()
+        self.key = self.columns[0]
+        self._parts = {"rows": StructType([*schema.fields, *ORDER]), "deliveries": DELIVERIES, "rejects": REJECTS}
+
+    # ------------------------------------------------------------- commits
+
+    def _commits(self) -> list:
+        """The latest base and the changes since, oldest first: at most ``MOST_COMMITS`` short rows."""
+        log = self.store.read_or_empty(f"{self.name}_log", LOG)
+        base = log.where("base").agg(F.max("number").alias("latest"))
+        return sorted(log.join(F.broadcast(base), F.col("number") >= F.col("latest")).drop("latest").collect())
+
+    def _read(self, part: str, commits: list) -> DataFrame:
+        schema = self._parts[part]
+        if not commits:
+            return self.store.spark.createDataFrame([], schema)
+        return self.store.spark.read.format(self.store.fmt).schema(schema).load([f"{c.folder}/{part}" for c in commits])
+
+    def _commit(self, base: bool, number: int, **parts: DataFrame | None) -> None:
+        spark, fmt = self.store.spark, self.store.fmt
+        folder = f"{self.store.path(self.name)}/{number}-{uuid.uuid4().hex[:12]}"
+        for part, schema in self._parts.items():
+            rows = parts.get(part)
+            rows = spark.createDataFrame([], schema) if rows is None else conform(rows, schema)
+            rows.write.format(fmt).save(f"{folder}/{part}")
+        rows = spark.read.format(fmt).schema(self._parts["rows"]).load(f"{folder}/rows").count()
+        self.store.append(f"{self.name}_log", spark.createDataFrame([(number, base, folder, rows)], LOG).coalesce(1))
+
+    # ------------------------------------------------------------- reading
 
     def exists(self) -> bool:
-        return self.store.exists(self.name)
+        return bool(self._commits())
+
+    def _current(self, commits: list, keys: DataFrame | None = None) -> DataFrame:
+        base, changes = self._read("rows", commits[:1]), self._read("rows", commits[1:])
+        if keys is not None:
+            base, changes = (df.join(keys.select(self.key), self.key, "left_semi") for df in (base, changes))
+        if sum(c.rows for c in commits[1:]) == 0:
+            return base
+        return apply_changes(base, changes, self.key, self.columns)
 
     def rows(self) -> DataFrame:
         """The table with its public columns."""
-        return self.store.read(self.name).select(*self.columns)
+        return self._current(self._commits()).select(*self.columns)
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
-        """Current rows of the given keys, reading only their buckets."""
-        keyed = keys.select(self.key).distinct().withColumn(BUCKET, self._bucket())
-        # At most ``buckets`` small integers come back to the driver.
-        touched = [r[0] for r in keyed.select(BUCKET).distinct().collect()]
-        stored = self.store.read(self.name).where(F.col(BUCKET).isin(touched))
-        return stored.join(keyed.select(self.key), self.key, "left_semi").select(*self.columns)
+        """Current rows of the given keys."""
+        return self._current(self._commits(), keys).select(*self.columns)
 
     def applied_deliveries(self) -> DataFrame:
-        return self.store.read_or_empty(f"{self.name}_deliveries", DELIVERIES)
+        """(batch_id, arrived_at) of every delivery merged so far."""
+        return self._read("deliveries", self._commits())
+
+    def rejects(self) -> DataFrame:
+        """The refused lines of all merged deliveries."""
+        return self._read("rejects", self._commits())
+
+    # ------------------------------------------------------------- writing
+
+    def create(self, seed: DataFrame | None = None) -> None:
+        """Create the table when it is missing: empty, or with the rows of ``seed``, which come before any line."""
+        if not self.exists():
+            rows = None if seed is None else latest_rows(as_stored(seed, self.columns), self.key, self.columns)
+            self._commit(True, 0, rows=rows)
 
-    def merge(self, incoming: DataFrame, seed: DataFrame | None = None) -> None:
+    def merge(self, incoming: DataFrame, seed: DataFrame | None = None, deliveries: DataFrame | None = None,
+              rejects: DataFrame | None = None) -> None:
         """Upsert ``incoming`` (public columns plus the order columns).
 
-        A missing table starts from ``seed`` (rows ordered before any line),
-        written together with the first merge.  An existing table has only
-        the buckets the incoming rows touch read, merged and overwritten.
+        A missing table is created first, from ``seed`` if given.  ``deliveries`` and
+        ``rejects`` are recorded in the same commit.
         """
-        incoming = incoming.select(*self.columns, *ORDER_COLUMNS).withColumn(BUCKET, self._bucket())
-        fmt = self.store.fmt
-        target = self.store.path(self.name)
-        existed = self.exists()
-        if existed:
-            # At most ``buckets`` small integers come back to the driver.
-            touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-            if not touched:
-                return
-            current = self.store.read(self.name).where(F.col(BUCKET).isin(touched))
-        elif seed is not None:
-            current = as_stored(seed, self.columns).withColumn(BUCKET, self._bucket())
-        else:
-            raise ValueError(f"keyed table {self.name} does not exist and no seed rows were given")
-        merged = upsert_by_key(current, incoming, self.key, self.columns, cluster_by=BUCKET, partitions=self.buckets)
-        if existed:
-            staging = f"{self.store.root}/_staging/{self.name}"
-            merged.write.format(fmt).mode("overwrite").partitionBy(BUCKET).save(staging)
-            staged = self.store.spark.read.format(fmt).load(staging)
-            (staged.write.format(fmt).mode("overwrite").option("partitionOverwriteMode", "dynamic")
-             .partitionBy(BUCKET).save(target))
-        else:
-            merged.write.format(fmt).mode("overwrite").partitionBy(BUCKET).save(target)
-
-    def record_deliveries(self, deliveries: DataFrame) -> None:
-        self.store.append(f"{self.name}_deliveries", deliveries.select("batch_id", "arrived_at").distinct())
+        self.create(seed)
+        self._commit(False, self._commits()[-1].number + 1, rows=incoming, deliveries=deliveries, rejects=rejects)
+        base, *changes = self._commits()
+        if len(changes) >= MOST_COMMITS or sum(c.rows for c in changes) > COMPACTED_SHARE * base.rows:
+            self.compact()
+
+    def compact(self) -> None:
+        """Write the current rows as a new base.  Earlier folders stay for those who are still reading them."""
+        commits = self._commits()
+        self._commit(True, commits[-1].number + 1, rows=self._current(commits), deliveries=self._read("deliveries", commits),
+                     rejects=self._read("rejects", commits))

@@ -59,22 +59,24 @@ class TableStore:
         return self.exists_path(self.path(name))
 
     def exists_path(self, path: str) -> bool:
+        """Whether something is stored there.  A folder without readable files, as a stopped overwrite may leave, raises."""
         try:
             self.spark.read.format(self.fmt).options(**self.options).load(path).schema
             return True
-        except AnalysisException:
-            return False
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return False
+            raise
 
-    def read(self, name: str, schema: StructType | None = None) -> DataFrame:
+    def read(self, name: str, schema: StructType | str | None = None) -> DataFrame:
         reader = self.spark.read.format(self.fmt).options(**self.options)
         if schema is not None:
             reader = reader.schema(schema)
         return reader.load(self.path(name))
 
-    def read_or_empty(self, name: str, schema: StructType) -> DataFrame:
-        if self.exists(name):
-            return conform(self.read(name), schema)
-        return self.spark.createDataFrame([], schema)
+    def read_or_empty(self, name: str, schema: StructType | str) -> DataFrame:
+        """The table with its declared ``schema``, without rows when it is missing."""
+        return self.read(name, schema) if self.exists(name) else self.spark.createDataFrame([], schema)
 
     def replace(self, name: str, df: DataFrame) -> DataFrame:
         """Replace table ``name`` with the rows of ``df``; return the stored table.
