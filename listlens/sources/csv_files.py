@@ -1,10 +1,14 @@
 """Bulk loading of CSV files with a header into the typed keyed tables.
 
 Fields bind by the header name of their own file, not by position, so files
-whose columns come in another order load correctly, also in one folder.  Integer columns must hold base-10 integers;
-a malformed row or a NULL key fails the load (the job raises) instead of
-loading silently.  Quoted fields may contain commas, and doubled quotes
-read as one quote.  Text is kept exactly, surrounding blanks included.
+whose columns come in another order load correctly, also in one folder.
+Integer columns must hold base-10 integers; a malformed row or a NULL key
+fails the load (the job raises) instead of loading silently.  Quoted fields
+may contain commas and line breaks, and doubled quotes read as one quote.
+Text is kept exactly, surrounding blanks included; empty text is NULL.
+
+As a record may span lines, one task reads each file from its start to its
+end: deliver large dumps as many files.
 """
 
 from __future__ import annotations
@@ -17,9 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from listlens.functions.csv_lines import is_integer_text
-from listlens.operators.upsert import ORDER_COLUMNS, upsert_by_key
 from listlens.sources.schemas import ANIME_CATALOG, ANIME_LISTS
-from listlens.sources.tables import TableStore
 
 
 def files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
@@ -45,7 +47,7 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType, key: str)
         if missing:
             raise ValueError(f"CSV header lacks columns {missing}: {files[0]}")
         raw = (spark.read.schema(StructType([StructField(n, StringType()) for n in names]))
-               .option("header", True).option("escape", '"').option("mode", "FAILFAST")
+               .option("header", True).option("escape", '"').option("mode", "FAILFAST").option("multiLine", True)
                .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
                .csv(path).where(F.col("_metadata.file_path").isin(files)))
         parts.append(_typed(raw, schema, key))
@@ -80,24 +82,6 @@ def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_csv_table(spark, path, ANIME_CATALOG, "anime_id")
 
 
-def load_batch(store: TableStore, name: str, rows: DataFrame, key: str, batch: int) -> DataFrame:
-    """Load ``rows`` into the keyed table ``name`` as batch number ``batch``.
-
-    One row per key survives: a later batch replaces an earlier one, and
-    within one batch the greatest value tuple wins, so loading the same file
-    twice changes nothing.
-    """
-    columns = rows.columns
-    tagged = rows.select(*columns, F.lit(None).cast("timestamp").alias("_arrived_at"),
-                         F.lit(batch).cast("long").alias("_batch_id"), F.lit(None).cast("long").alias("_line_no"))
-    if store.exists(name):
-        current = store.read(name).select(*columns, *ORDER_COLUMNS)
-    else:
-        current = store.spark.createDataFrame([], tagged.schema)
-    merged = upsert_by_key(current, tagged, key, columns)
-    return store.replace(name, merged.select(*columns, *ORDER_COLUMNS))
-
-
 def create_source_tables(spark: SparkSession, database: str, location: str) -> None:
     """Create the database and the two typed input tables when missing."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")

@@ -8,8 +8,9 @@ work of all merges together stays in proportion to their rows.
 Each merge is one commit.  Its rows, the deliveries it applied and the
 lines it refused are written to a folder of their own first, and count from
 the moment the commit's single row is in the table's log.  A merge that
-stops before leaves the table as it was and can be repeated; a repeated one changes nothing, as rows keep
-their application order.  One writer at a time may merge into a table.
+stops before leaves the table as it was and can be repeated; repeating a
+finished one changes nothing, as rows keep their application order.  One
+writer at a time may merge into a table.
 """
 
 from __future__ import annotations
@@ -63,6 +64,8 @@ class KeyedTable:
             rows = spark.createDataFrame([], schema) if rows is None else conform(rows, schema)
             rows.write.format(fmt).save(f"{folder}/{part}")
         rows = spark.read.format(fmt).schema(self._parts["rows"]).load(f"{folder}/rows").count()
+        if not (base or rows or parts.get("deliveries")):
+            return  # nothing has changed
         self.store.append(f"{self.name}_log", spark.createDataFrame([(number, base, folder, rows)], LOG).coalesce(1))
 
     # ------------------------------------------------------------- reading
@@ -111,6 +114,28 @@ class KeyedTable:
         """
         self.create(seed)
         self._commit(False, self._commits()[-1].number + 1, rows=incoming, deliveries=deliveries, rejects=rejects)
+        self._compact_if_due()
+
+    def load(self, rows: DataFrame) -> None:
+        """Upsert rows that come without an order, such as a dump; they count as applied right after the current ones.
+
+        Of rows with the same key the one with the greatest values is taken.  Rows that the table already holds write nothing.
+        """
+        self.create()
+        commits = self._commits()
+        new = latest_rows(as_stored(rows, self.columns), self.key, self.columns)
+        values = F.struct(*self.columns[1:])
+        current = self._current(commits).select(F.col(self.key).alias("_key"), values.alias("_old"),
+                                                *[F.col(c).alias(f"_old{c}") for c in ORDER_COLUMNS])
+        joined = new.join(current, F.col(self.key) == F.col("_key"), "left")
+        changed = joined.where(F.col("_key").isNull() | ~values.eqNullSafe(F.col("_old")))
+        arrived, batch, line = (F.col(f"_old{c}") for c in ORDER_COLUMNS)
+        after = [arrived.alias(ORDER_COLUMNS[0]), batch.alias(ORDER_COLUMNS[1]),
+                 F.when(F.col("_key").isNotNull(), F.coalesce(line, F.lit(0)) + 1).alias(ORDER_COLUMNS[2])]
+        self._commit(False, commits[-1].number + 1, rows=changed.select(*self.columns, *after))
+        self._compact_if_due()
+
+    def _compact_if_due(self) -> None:
         base, *changes = self._commits()
         if len(changes) >= MOST_COMMITS or sum(c.rows for c in changes) > COMPACTED_SHARE * base.rows:
             self.compact()

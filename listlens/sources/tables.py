@@ -10,6 +10,8 @@ and a table can be replaced by a plan that reads it.
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -95,6 +97,40 @@ class TableStore:
         df.write.format(self.fmt).options(**self.options).mode("append").save(self.path(name))
 
 
+class ExternalTables:
+    """Tables in any format that Spark reads and writes.
+
+    Options go to Spark as they are, except that ``{table}`` in a value stands for the table's name:
+    ``{"path": "/data/{table}.parquet"}``, or the keyspace and table of a database connector.
+    """
+
+    def __init__(self, spark: SparkSession, fmt: str, options: dict[str, str]):
+        self.spark = spark
+        self.fmt = fmt
+        self.options = dict(options)
+
+    def _options(self, name: str) -> dict[str, str]:
+        return {key: value.replace("{table}", name) for key, value in self.options.items()}
+
+    def read(self, name: str, schema: StructType) -> DataFrame:
+        """The table ``name`` with the columns of ``schema``, by name."""
+        reader = self.spark.read.format(self.fmt).options(**self._options(name))
+        if self.fmt == "json":  # its files don't name columns that hold no value
+            reader = reader.schema(schema)
+        return conform(reader.load(), schema)
+
+    def replace(self, name: str, df: DataFrame) -> None:
+        """Replace the table ``name``; the rows are computed before it is touched."""
+        staged(df, name).write.format(self.fmt).options(**self._options(name)).mode("overwrite").save()
+
+
+def staged(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new folder below the shared checkpoint root and read it back."""
+    path = f"{run_folder(df.sparkSession)}/staged/{name}-{uuid.uuid4().hex[:12]}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def session_store(spark: SparkSession, data_dir: str) -> TableStore:
     """The store the ``(spark, data_dir)`` job entry points write to.
 

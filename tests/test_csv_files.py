@@ -5,8 +5,7 @@ from __future__ import annotations
 import pytest
 
 from support import rows_of
-from listlens.sources.csv_files import create_source_tables, load_batch, read_catalog_csv, read_list_csv
-from listlens.sources.tables import TableStore
+from listlens.sources.csv_files import create_source_tables, read_catalog_csv, read_list_csv
 
 
 def write(tmp_path, name, text):
@@ -48,17 +47,6 @@ def test_malformed_rows_fail_the_load(spark, tmp_path, body):
         read_list_csv(spark, path).collect()
 
 
-def test_later_batch_replaces_and_reload_changes_nothing(spark, tmp_path):
-    store = TableStore(spark, str(tmp_path / "store"))
-    first = write(tmp_path, "a.csv", "anime_id,studio,genre\n10,North,Action\n20,South,Drama\n")
-    later = write(tmp_path, "b.csv", "anime_id,studio,genre\n10,West,Horror\n")
-    load_batch(store, "anime_catalog", read_catalog_csv(spark, first), "anime_id", 1)
-    load_batch(store, "anime_catalog", read_catalog_csv(spark, later), "anime_id", 2)
-    load_batch(store, "anime_catalog", read_catalog_csv(spark, later), "anime_id", 2)
-    got = sorted(rows_of(store.read("anime_catalog").select("anime_id", "studio", "genre")))
-    assert got == [(10, "West", "Horror"), (20, "South", "Drama")]
-
-
 def test_source_tables_are_created_once(spark, tmp_path):
     create_source_tables(spark, "listlens_test", str(tmp_path / "tables"))
     create_source_tables(spark, "listlens_test", str(tmp_path / "tables"))
