@@ -4,9 +4,9 @@ Sources form a tree, for example domain, language, source.  The budget is shared
 can't use its share leaves the rest to its siblings; since a parent never gets more than its children can use together,
 only what all siblings together lack goes to the parent's siblings.
 
-Each leaf then takes its documents in a seeded random order until its budget is used, or nearly so with whole documents.  A
-leaf with a larger budget than tokens repeats its documents in further epochs.  The order is that of a hash, so a leaf's
-choice is just a limit on it, and a list of the documents before it that are too long for the budget.
+Each leaf then takes the tokens of its documents in a seeded random order until its budget is used; the document in which it
+ends is cut there.  A leaf with a larger budget than tokens repeats its documents in further epochs.  The order is that of a
+hash, so a leaf's choice is just a limit on it.
 """
 
 from __future__ import annotations
@@ -18,7 +18,7 @@ from listlens.llm.shared import stored, table
 
 SLICES = 4_096  # of each leaf's order; only the slice in which the budget ends is sorted
 BROADCAST_LEAVES = 1_000_000
-UNUSED = 0.05  # of a leaf's budget may be left over; to use more than that, a leaf may exceed its budget
+BLANK = r"\x20\x09-\x0D"
 
 
 def _share_out(children: DataFrame, parent: list[str]) -> DataFrame:
@@ -52,18 +52,18 @@ def mix_sources(documents: DataFrame, levels: list, weights: list[dict[str, floa
     """The rows of ``documents`` to train on, with a column ``epoch`` (from 0).
 
     levels: an expression for each level of the tree; weights: for each level, weights by value (as text).  The budget is
-    ``share`` of all tokens, which are words here.  A leaf takes whole documents in order and stops before the one that
-    would exceed its budget, unless more than ``UNUSED`` of it were left and that document brings the leaf closer to it.
-    In its last epoch a leaf passes over documents of more than twice that epoch's budget; it is empty only if it has no
-    others.  NULL and empty values are one node; NULL and blank texts hold no tokens and are taken if their turn comes.
-    Rows that repeat a doc_id are taken together or not at all.  A column named ``epoch`` is replaced.
+    ``share`` of all tokens, which are words here.  A leaf takes its documents in order; the text of the one in which its
+    budget ends is cut behind the last word that fits, and rows equal in doc_id and text share these words evenly.  NULL and
+    empty values are one node; NULL and blank texts hold no tokens and are taken if their turn comes.  A column named
+    ``epoch`` is replaced; all others are returned, whatever their names.
     """
     names = [f"level_{i}" for i in range(len(levels))]
     columns = [c for c in documents.columns if c != "epoch"]
-    place = {n: F.coalesce(e.cast("string"), F.lit("")) for n, e in zip(names, levels)}
-    draw = lambda epoch: F.xxhash64(F.lit(seed), epoch, F.coalesce("doc_id", F.lit(-1)))
-    words = F.coalesce(F.regexp_count("text", F.lit(r"[^\x20\x09-\x0D]+")), F.lit(0)).cast("long")
-    sizes = stored(documents.select(F.col("doc_id").cast("long").alias("doc_id"), words.alias("tokens"), *(e.alias(n) for n, e in place.items())), "sizes")
+    words = F.coalesce(F.regexp_count("text", F.lit(f"[^{BLANK}]+")), F.lit(0)).cast("long")
+    placed = documents.select(F.struct(*columns).alias("row"), F.xxhash64("doc_id", "text").alias("own"), words.alias("tokens"),
+                              *(F.coalesce(e.cast("string"), F.lit("")).alias(n) for n, e in zip(names, levels)))
+    draw = F.xxhash64(F.lit(seed), "epochs", "own")
+    sizes = stored(placed.drop("row"), "sizes")
     leaves = stored(sizes.groupBy(*names).agg(F.sum("tokens").alias("tokens")), "leaves")
     total = leaves.agg(F.sum("tokens")).first()[0] or 0
     budgets = leaf_budgets(leaves, len(levels), weights, total * share, max_epochs).join(leaves, names)
@@ -72,28 +72,31 @@ def mix_sources(documents: DataFrame, levels: list, weights: list[dict[str, floa
     if plan.count() <= BROADCAST_LEAVES:
         plan = F.broadcast(plan)
 
-    drawn = sizes.join(plan, names).where("rest > 0").withColumn("draw", draw(F.col("epochs")))
-    order = stored(drawn.groupBy(*names, "draw").agg(F.sum("tokens").alias("tokens"), F.first("rest").alias("rest")), "order")
-    fitting = order.where("tokens <= 2 * rest").withColumn("slice", F.floor(F.col("draw") / (2.0**64 / SLICES)))
-    sums = fitting.groupBy(*names, "slice").agg(F.sum("tokens").alias("here"), F.first("rest").alias("rest"))
+    drawn = sizes.join(plan, names).where("rest > 0").withColumn("draw", draw)
+    order = stored(drawn.groupBy(*names, "draw").agg(F.sum("tokens").alias("tokens"), F.first("rest").alias("rest")).withColumn(
+        "slice", F.floor(F.col("draw") / (2.0**64 / SLICES))), "order")
+    sums = order.groupBy(*names, "slice").agg(F.sum("tokens").alias("here"), F.first("rest").alias("rest"))
     upto = F.sum("here").over(Window.partitionBy(*names).orderBy("slice"))
     last = sums.withColumn("upto", upto).where("upto > rest").groupBy(*names).agg(
         F.min_by(F.struct("slice", (F.col("upto") - F.col("here")).alias("before")), "slice").alias("last"))
-    inside = fitting.join(last.select(*names, "last.*"), [*names, "slice"]).withColumn(
+    inside = order.join(last.select(*names, "last.*"), [*names, "slice"]).withColumn(
         "upto", F.col("before") + F.sum("tokens").over(Window.partitionBy(*names).orderBy("draw")))
-    crossing = inside.where("upto > rest").groupBy(*names).agg(F.min(F.struct("draw", "upto", "tokens")).alias("crossing"))
-    left = F.col("rest") - (F.col("crossing.upto") - F.col("crossing.tokens"))
-    closer = (left > F.col("rest") * UNUSED) & (F.col("crossing.upto") - F.col("rest") <= left)
-    limit = F.when(F.col("crossing").isNull(), F.lit(2**63 - 1)).when(closer, F.col("crossing.draw")).otherwise(F.col("crossing.draw") - 1)
-    limits = stored(plan.join(crossing, names, "left").select(*names, "epochs", F.when(F.col("rest") > 0, limit).alias("limit")), "limits")
+    crossing = inside.where("upto > rest").groupBy(*names).agg(
+        F.min(F.struct("draw", (F.col("rest") - F.col("upto") + F.col("tokens")).alias("left"), F.col("tokens").alias("shared"))).alias("end"))
+    limits = stored(plan.join(crossing, names, "left").select(*names, "epochs", "end.*"), "limits").withColumnRenamed("draw", "end")
     if limits.count() <= BROADCAST_LEAVES:
         limits = F.broadcast(limits)
-    too_long = stored(order.where("tokens > 2 * rest").join(limits, names).where("draw <= limit").select(*names, "draw", F.lit(True).alias("too_long")), "too-long")
-    taken = documents.select(*columns, *(e.alias(n) for n, e in place.items())).join(limits, names)
-    taken = taken.withColumn("draw", draw(F.col("epochs"))).join(too_long, [*names, "draw"], "left")
-    last_epoch = F.when((F.col("draw") <= F.col("limit")) & F.col("too_long").isNull(), F.array("epochs")).otherwise(F.array().cast("array<int>"))
-    whole = F.when(F.col("epochs") > 0, F.sequence(F.lit(0), F.col("epochs") - 1)).otherwise(F.array().cast("array<int>"))
-    return taken.select(*columns, F.explode(F.concat(whole, last_epoch)).alias("epoch"))
+    taken = placed.join(limits, names).withColumn("draw", draw)
+    fitting = F.when(F.col("draw") < F.col("end"), F.col("tokens")).when(
+        F.col("draw") == F.col("end"), F.floor(F.col("left") * F.col("tokens") / F.col("shared")))
+    some = F.when((F.col("draw") < F.col("end")) | (fitting > 0), F.array(F.struct(F.col("epochs").alias("epoch"), fitting.alias("words"))))
+    whole = F.expr("transform(sequence(0, epochs - 1), e -> struct(e AS epoch, tokens AS words))")
+    nothing = F.array().cast("array<struct<epoch:int,words:long>>")
+    parts = F.concat(F.when(F.col("epochs") > 0, whole).otherwise(nothing), F.coalesce(some, nothing))
+    taken = taken.select("row", "tokens", F.inline(parts))
+    cut = F.array_join(F.slice(F.regexp_extract_all("row.text", F.lit(f"[{BLANK}]*[^{BLANK}]+"), F.lit(0)), 1, F.col("words").cast("int")), "")
+    text = F.when(F.col("words") < F.col("tokens"), cut).otherwise(F.col("row.text")).alias("text")
+    return taken.select(*(text if c == "text" else F.col("row").getField(c).alias(c) for c in columns), "epoch")
 
 
 #: Long texts count twice as much as short ones, and English as much as three other languages.
