@@ -2,6 +2,10 @@
 
 from __future__ import annotations
 
+import json
+import random
+
+from listlens.llm import tool_calls
 from listlens.llm.tool_calls import link_tool_calls
 
 TURNS = "conv_id long, turn long, role string, text string, tool_calls array<struct<id:string,name:string,arguments:string>>, tool_call_id string"
@@ -34,3 +38,34 @@ def test_places_run_on_through_a_long_conversation(spark):
     got = link_tool_calls(spark.createDataFrame(turns, TURNS), spark.createDataFrame([], TOOLS)).orderBy("place").collect()
     assert [r.place for r in got] == list(range(1, 601))
     assert [r.call_id for r in got] == [f"{kind}{t:04d}" for kind in "ab" for t in range(300)]
+
+
+def test_ids_that_are_used_again_keep_their_calls(spark):
+    """Every turn numbers its one to three calls anew; some use the result of a call before."""
+    rng, turns, expected = random.Random(7), [], []
+    for conv in range(5):
+        latest = {}
+        for turn in range(0, 40, 2):
+            calls, answers = [], []
+            for position in range(rng.randrange(1, 4)):
+                uses = rng.choice([None, *latest]) if latest else None
+                calls.append((f"call_{position}", f"t{turn}", json.dumps({"x": f"${uses}"} if uses else {"x": turn})))
+                latest[f"call_{position}"] = True
+                if rng.random() < 0.8:
+                    answers.append((conv, turn + 1, "tool", f"result {turn} {position}", None, f"call_{position}"))
+                result = {"result": answers[-1][3]} if answers and answers[-1][5] == f"call_{position}" else {}
+                expected.append((conv, len([e for e in expected if e[0] == conv]) + 1,
+                                 {"arguments": json.loads(calls[-1][2]), "id": f"call_{position}", "name": f"t{turn}"} | result))
+            turns += [(conv, turn, "assistant", None, calls, None), *answers]
+    got = link_tool_calls(spark.createDataFrame(turns, TURNS).repartition(5), spark.createDataFrame([], TOOLS)).collect()
+    assert sorted((r.conv_id, r.place, r.json) for r in got) == [
+        (conv, place, json.dumps(call, sort_keys=True, separators=(",", ":"))) for conv, place, call in expected]
+    assert {tuple(r.faults) for r in got} == {("tool",)}
+
+
+def test_a_long_chain_in_order_needs_no_passes(spark, monkeypatch):
+    turns = [(1, t, "assistant", None, [(f"c{t}", "add", '{"x":"$c%d"}' % (t - 1) if t else "{}")], None) for t in range(500)]
+    written, store = [], tool_calls.stored
+    monkeypatch.setattr(tool_calls, "stored", lambda df, name: written.append(name) or store(df, name))
+    got = link_tool_calls(spark.createDataFrame(turns, TURNS), spark.createDataFrame([], TOOLS)).orderBy("place").collect()
+    assert [r.call_id for r in got] == [f"c{t}" for t in range(500)] and len(written) < 6
