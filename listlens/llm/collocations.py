@@ -29,7 +29,8 @@ BITMAP_ROW = 1 << 15  # bits of each row that Spark's bitmap functions make
 DOCUMENTS = 1_000  # documents taken together
 SLICE = 400_000  # the same for words
 KNOWN_WORDS = 500_000  # a task forgets the words that it has numbered beyond these
-HELD = 3_000_000  # phrases that a task gathers before it counts them
+HELD = 1_500_000  # phrases that a task gathers before it counts them
+SENT = 50_000  # rows that a task sends on together
 NUMBER = 21  # bits of a word's number: enough for KNOWN_WORDS and the new ones of a slice
 SPREAD = 64  # parts in which the best phrases of a language are looked for
 END = 0  # the number of the end of a piece
@@ -86,23 +87,29 @@ def _hashed(lang: str, numbers: np.ndarray, vocabulary: Vocabulary) -> Iterator[
         yield hashes, whole
 
 
+def _sent(columns: dict) -> Iterator[pa.RecordBatch]:
+    """Small batches, so that the JVM needs little memory beside its heap."""
+    yield from pa.table(columns).to_batches(max_chunksize=SENT)
+
+
 def _mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Hashes of all phrases with their counts, each task being part of one shard."""
     shard, held, size = TaskContext.get().partitionId() % SHARDS, [], 0
 
-    def counted() -> pa.RecordBatch:
+    def counted() -> Iterator[pa.RecordBatch]:
         phrases, n = np.unique(np.concatenate(held), return_counts=True)
-        return pa.RecordBatch.from_pydict({"shard": np.full(len(n), shard, np.int32), "phrase": phrases.view(np.int64), "n": n})
+        held.clear()
+        return _sent({"shard": np.full(len(n), shard, np.int32), "phrase": phrases.view(np.int64), "n": n})
 
     for lang, numbers, begins, vocabulary in _read(batches):
         for hashes, whole in _hashed(lang, numbers, vocabulary):
             held.append(hashes[:begins][whole[:begins]])
             size += len(held[-1])
         if size >= HELD:
-            yield counted()
-            held, size = [], 0
+            yield from counted()
+            size = 0
     if size:
-        yield counted()
+        yield from counted()
 
 
 def _candidates(texts: DataFrame, least_count: int) -> np.ndarray:
@@ -126,9 +133,10 @@ def _count(bitmap):
             names = pa.array(known.names, pa.binary()).cast(pa.string())
             for (lang, size), keys in held.items():
                 phrases, n = np.unique(np.concatenate(keys), return_counts=True)
+                keys.clear()
                 words = [names.take(pa.array(phrases >> NUMBER * k & (1 << NUMBER) - 1)) for k in range(size)]
-                yield pa.RecordBatch.from_pydict({"lang": pa.array([lang] * len(n), pa.string()), "n": n,
-                                                  "phrase": pc.binary_join_element_wise(*reversed(words), " ")})
+                yield from _sent({"lang": pa.repeat(pa.scalar(lang, pa.string()), len(n)), "n": n,
+                                  "phrase": pc.binary_join_element_wise(*reversed(words), " ")})
             held.clear()
 
         for lang, numbers, begins, vocabulary in _read(batches):
