@@ -25,10 +25,12 @@ from listlens.llm.shared import LOWER, stored, table
 LONGEST = 3  # words of a phrase
 SHARDS = 4
 BITS = 1 << 27  # of the bitmap that marks candidates
+MINED = np.uint64((1 << 40) - 1)  # the part of a hash that is counted: phrases that share it only add candidates
 BITMAP_ROW = 1 << 15  # bits of each row that Spark's bitmap functions make
-DOCUMENTS = 1_000  # documents taken together
-SLICE = 400_000  # the same for words
+DOCUMENTS = 500  # documents taken together
+SLICE = 200_000  # the same for words
 KNOWN_WORDS = 500_000  # a task forgets the words that it has numbered beyond these
+MINED_WORDS = 100_000  # the same while it only needs their hashes
 HELD = 1_500_000  # phrases that a task gathers before it counts them
 SENT = 50_000  # rows that a task sends on together
 NUMBER = 21  # bits of a word's number: enough for KNOWN_WORDS and the new ones of a slice
@@ -53,7 +55,7 @@ class Vocabulary(dict):
         return number
 
 
-def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray, int, Vocabulary]]:
+def _read(batches: Iterator[pa.RecordBatch], known_words: int) -> Iterator[tuple[str, np.ndarray, int, Vocabulary]]:
     """Numbered words of documents of one language, with an END after each piece, and how many of them phrases begin at.
 
     The words behind these only complete the last phrases.
@@ -68,7 +70,7 @@ def _read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[str, np.ndarray,
                 marked = "\n".join(texts).encode().translate(PIECES).replace(b"\n", b" \n ")
                 words = [word for word in marked.split(b" ") if word]
                 for first in range(0, len(words), SLICE):
-                    if len(vocabulary) > KNOWN_WORDS:
+                    if len(vocabulary) > known_words:
                         vocabulary = Vocabulary()
                     some = words[first : first + SLICE + LONGEST - 1]
                     numbers = np.fromiter(map(vocabulary.__getitem__, some), dtype=np.int64, count=len(some))
@@ -101,9 +103,9 @@ def _mine(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held.clear()
         return _sent({"shard": np.full(len(n), shard, np.int32), "phrase": phrases.view(np.int64), "n": n})
 
-    for lang, numbers, begins, vocabulary in _read(batches):
+    for lang, numbers, begins, vocabulary in _read(batches, MINED_WORDS):
         for hashes, whole in _hashed(lang, numbers, vocabulary):
-            held.append(hashes[:begins][whole[:begins]])
+            held.append(hashes[:begins][whole[:begins]] & MINED)
             size += len(held[-1])
         if size >= HELD:
             yield from counted()
@@ -139,7 +141,7 @@ def _count(bitmap):
                                   "phrase": pc.binary_join_element_wise(*reversed(words), " ")})
             held.clear()
 
-        for lang, numbers, begins, vocabulary in _read(batches):
+        for lang, numbers, begins, vocabulary in _read(batches, KNOWN_WORDS):
             if known and (vocabulary is not known or sum(len(keys) for parts in held.values() for keys in parts) >= HELD):
                 yield from counted()
             known = vocabulary
