@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from listlens.llm.phrase_index import PhraseIndex
-from listlens.llm.shared import LOWER_ALNUM, table
+from listlens.llm.shared import LOWER_ALNUM, set_aside, table
 
 SHARD_WORDS = 4_000_000  # words of documents that one index covers, unless a single document has more
 BLOCK_BYTES = 32_000_000  # benchmark text that is searched in one pass
@@ -163,7 +163,7 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, width: i
     ``documents`` that is already named ``found`` is replaced.  Items without text are ignored; an item without an id
     marks words but is not listed.  An empty benchmark hits nothing.
     """
-    documents = documents.drop("found")
+    documents, restore = set_aside(documents.drop("found"), "before")
     context = documents.sparkSession.sparkContext
     schema = T.StructType([*documents.schema.fields, T.StructField("found", FOUND)])
     marked = None
@@ -175,7 +175,7 @@ def find_benchmark_passages(documents: DataFrame, benchmark: DataFrame, width: i
             again = T.StructType([*schema.fields[:-1], T.StructField("before", FOUND), schema.fields[-1]])
             marked = marked.withColumnRenamed("found", "before").mapInArrow(search, again)
             marked = marked.withColumn("found", _merged("before", "found")).drop("before")
-    return marked
+    return restore(marked)
 
 
 def _merged(a: str, b: str):
@@ -196,6 +196,7 @@ def _merged(a: str, b: str):
 
 def cut_benchmark_passages(documents: DataFrame, benchmark: DataFrame, width: int = 10) -> DataFrame:
     """``documents`` with every hit span cut from ``text``; all rows and columns stay, ``n_chars`` follows the text."""
+    documents, restore = set_aside(documents, "found")
     marked = find_benchmark_passages(documents, benchmark, width)
     spans, text = F.col("found.spans"), F.col("text")
     piece = lambda start, end: F.substring(text, (start + 1).cast("int"), (end - start).cast("int"))
@@ -207,7 +208,7 @@ def cut_benchmark_passages(documents: DataFrame, benchmark: DataFrame, width: in
     if "n_chars" in documents.columns:
         marked = marked.withColumn("n_chars", F.when(F.col("text").isNotNull(), F.length("text").cast("long"))
                                    .otherwise(F.col("n_chars").cast("long")))
-    return marked.select(*documents.columns)
+    return restore(marked.select(*documents.columns))
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from listlens.llm.shared import stored, table
+from listlens.llm.shared import set_aside, stored, table
 
 LEADING = 3  # tokens that lead to a leaf
 SHORT = 6  # tokens of a line that only matches lines with the same tokens, apart from those with digits
@@ -103,14 +103,15 @@ def drop_repeated_templates(documents: DataFrame, similarity: float = 0.7) -> Da
     Adds ``n_lines`` and ``n_dropped``; columns of these names are replaced.  All rows stay, and blank lines too.  NULL
     texts stay NULL.  Rows without an id keep all lines and take none from others; rows that repeat an id count as one document.
     """
-    documents = documents.drop("n_lines", "n_dropped", "dropped").withColumn("doc_id", F.col("doc_id").cast("long"))
+    documents, restore = set_aside(documents.drop("n_lines", "n_dropped"), "dropped")
+    documents = documents.withColumn("doc_id", F.col("doc_id").cast("long"))
     lines = documents.select("doc_id", "text").where("doc_id is not null").mapInArrow(_split, "doc_id long, leaf long, line string")
     merged = lines.groupBy("leaf", "line").agg(F.min("doc_id").alias("first")).repartition("leaf").sortWithinPartitions("leaf", "line")
     firsts = stored(merged.mapInArrow(_templates(similarity), "line long, first long"), "templates")
     own = documents.select("doc_id", "text").where("doc_id is not null").mapInArrow(_numbers, "doc_id long, line long")
     dropped = own.join(firsts, "line").where("first < doc_id").groupBy("doc_id").agg(F.collect_set("line").alias("dropped"))
     schema = T.StructType([*documents.schema.fields, T.StructField("n_lines", T.LongType()), T.StructField("n_dropped", T.LongType())])
-    return documents.join(dropped, "doc_id", "left").mapInArrow(_remove, schema)
+    return restore(documents.join(dropped, "doc_id", "left").mapInArrow(_remove, schema))
 
 
 def repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from listlens.llm.shared import table
+from listlens.llm.shared import set_aside, table
 from listlens.llm.shingles import WordHashes, window_hashes
 
 FIRST_LENGTH = 4  # words; doubled at each level
@@ -101,7 +101,8 @@ def remove_repeated_passages(documents: DataFrame, width: int = 13) -> DataFrame
     replaced.  All rows stay.  NULL texts stay NULL and have no words.  Rows without an id keep all their words and
     take none from others.  Repeated rows with the same id do not remove each other's words.
     """
-    documents = documents.drop("n_words", "n_removed", "repeated").withColumn("doc_id", F.col("doc_id").cast("long"))
+    documents, restore = set_aside(documents.drop("n_words", "n_removed"), "repeated")
+    documents = documents.withColumn("doc_id", F.col("doc_id").cast("long"))
     # Every level joins the texts dealt out in this same way, so that Spark shuffles them once.
     documents = documents.repartition("doc_id")
     texts = documents.select("doc_id", "text")
@@ -116,7 +117,7 @@ def remove_repeated_passages(documents: DataFrame, width: int = 13) -> DataFrame
         length, before = min(2 * length, width), length
     repeated = _per_document(windows, F.expr("least < doc_id"))
     schema = T.StructType([*documents.schema.fields, T.StructField("n_words", T.LongType()), T.StructField("n_removed", T.LongType())])
-    return documents.join(repeated, "doc_id", "left").mapInArrow(_remover(width), schema)
+    return restore(documents.join(repeated, "doc_id", "left").mapInArrow(_remover(width), schema))
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:

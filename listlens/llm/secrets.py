@@ -31,10 +31,13 @@ RULES = {
     "access": (re.compile(rb"AKIA[A-Z0-9]+"), 0, 20),
     "hex": (re.compile(rb"[0-9a-f]+"), 0, 24),
     "github": (re.compile(rb"gh[opsu]_[A-Za-z0-9]+"), 0, 40),
-    "jwt": (re.compile(rb"eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"), 0, 40),
+    "jwt": (re.compile(rb"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]+\.eyJ[A-Za-z0-9_-]+\.[A-Za-z0-9_-]+"), 0, 40),
     "private_key": (re.compile(rb"-----BEGIN [A-Z ]*PRIVATE KEY-----"), 0, 27),
 }
 
+#: What follows the first line of a private key: header lines, the key and its last line.  Line breaks may be escaped.
+KEY_BODY = re.compile(rb"\s*+(?:[A-Za-z-]{1,40}: [^\r\n]*+\r?\n)*+[A-Za-z0-9+/=\\\s]*+-----END [A-Z ]*PRIVATE KEY-----")
+
 
 def _patterns() -> list[list[Part]]:
     """For each rule, something that every match contains; a few more places to look at do no harm."""
@@ -89,6 +92,7 @@ def byte_spans(text: bytes) -> list[tuple[int, int, str]]:
         for kind, (rule, group, least) in RULES.items():
             found += [(left + m.start(), left + m.end(), kind) for m in rule.finditer(text[left:right]) if len(m[group]) >= least]
         state, at = start, right
+    found = [(a, body.end(), kind) if kind == "private_key" and (body := KEY_BODY.match(text, b)) else (a, b, kind) for a, b, kind in found]
     order = {kind: i for i, kind in enumerate(RULES)}
     return sorted(found, key=lambda s: (s[0], order[s[2]]))
 
@@ -96,7 +100,11 @@ def byte_spans(text: bytes) -> list[tuple[int, int, str]]:
 def _spans(text: bytes | None) -> list[dict]:
     spans = byte_spans(text or b"")
     if spans and not text.isascii():
-        spans = [(len(text[:a].decode()), len(text[:b].decode()), kind) for a, b, kind in spans]
+        characters, at, passed = {}, 0, 0
+        for edge in sorted({edge for a, b, _ in spans for edge in (a, b)}):
+            passed += len(text[at:edge].decode())
+            characters[edge], at = passed, edge
+        spans = [(characters[a], characters[b], kind) for a, b, kind in spans]
     return [{"kind": kind, "start": a, "end": b} for a, b, kind in spans]
 
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,3 +26,20 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     path = f"{run_folder(spark)}/llm/{name}-{uuid.uuid4().hex[:12]}"
     df.write.parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def set_aside(documents: DataFrame, *names: str) -> tuple[DataFrame, Callable[[DataFrame], DataFrame]]:
+    """``documents`` with spare names for its columns called like one of ``names``, and a function that gives them back theirs.
+
+    Operators use it for columns that they only need on the way.
+    """
+    taken, own = {c.lower() for c in documents.columns}, {}
+    for column in documents.columns:
+        if column.lower() in names:
+            spare = column + "_"
+            while spare.lower() in taken:
+                spare += "_"
+            taken.add(spare.lower())
+            own[spare] = column
+            documents = documents.withColumnRenamed(column, spare)
+    return documents, lambda result: result.withColumnsRenamed(own)

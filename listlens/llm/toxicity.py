@@ -20,15 +20,15 @@ from pyspark.sql import types as T
 
 from listlens.llm.shared import stored, table
 
-MAX_LABELLED = 20_000  # labelled documents that the lexicon is learned from, drawn by a hash of the id
+MAX_LABELLED = 20_000  # labelled documents that the lexicon is learned from
 LEAST_USES = 6  # toxic documents, told apart by the words around an entry
 LEAST_FORMS = 8  # different words that share a beginning for it to be an entry
 BEGINNINGS = range(4, 7)
 EDITABLE = 5  # letters that a word needs for an edit to be allowed
-CONTEXT = 80  # characters on either side in which quotation marks are looked for
+CONTEXT = 80  # characters on either side of a word within which its quotation must begin and end
 CACHED_WORDS = 400_000
 WORD = re.compile(r"[^\W_]+")
-OPEN, CLOSE = "\"“«„‘", "\"”»“’"
+QUOTATION = re.compile(r'"[^"\n]*"|“[^”\n]{0,300}”|«[^»\n]{0,300}»|„[^“\n]{0,300}“|‘[^’\n]{0,300}’')
 
 
 class State:
@@ -104,20 +104,18 @@ def evidence(text: str, lexicon: Lexicon) -> tuple[str, int, set[str]]:
     if not hits:
         return "none", 0, set()
     counts: Counter = Counter()
+    quotations = QUOTATION.finditer(text)
+    quotation = next(quotations, None)
     for found in WORD.finditer(text):
         if kind := hits.get(found[0]):
-            left, right = text[max(0, found.start() - CONTEXT) : found.start()], text[found.end() : found.end() + CONTEXT]
-            counts["quoted" if _quoted(left.rpartition("\n")[2], right.partition("\n")[0]) else kind] += 1
+            while quotation and quotation.end() <= found.start():
+                quotation = next(quotations, None)
+            quoted = quotation and 0 < found.start() - quotation.start() <= CONTEXT and 0 < quotation.end() - found.end() <= CONTEXT
+            counts["quoted" if quoted else kind] += 1
     kind = next(k for k in ("exact", "edited", "quoted") if counts[k])
     return kind, counts[kind], {w for w, k in hits.items() if k == "edited"}
 
 
-def _quoted(left: str, right: str) -> bool:
-    """Whether the nearest marks on both sides open and close a quotation."""
-    opened = any(left.count(a) % 2 if a == b else left.rfind(a) > left.rfind(b) for a, b in zip(OPEN, CLOSE))
-    return opened and any(mark in right for mark in CLOSE)
-
-
 def _terms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Each word and beginning of a document, with the word and its neighbours where it first occurs."""
     for batch in batches:
@@ -154,11 +152,14 @@ def _evidence_rows(entries: list[str]):
     return rows
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame) -> Model:
-    """Learn a lexicon from ``documents`` (doc_id, text) whose ids have a label (doc_id, toxic 0 or 1)."""
+def fit_toxicity(documents: DataFrame, labels: DataFrame, max_labelled: int = MAX_LABELLED) -> Model:
+    """Learn a lexicon from ``documents`` (doc_id, text) whose ids have a label (doc_id, toxic 0 or 1).
+
+    max_labelled: learn from at most so many labelled ids, drawn by a hash of the id.
+    """
     context = documents.sparkSession.sparkContext
     drawn = labels.where("doc_id is not null and toxic is not null").groupBy("doc_id").agg(F.max("toxic").cast("int").alias("toxic"))
-    drawn = F.broadcast(drawn.orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_LABELLED))
+    drawn = F.broadcast(drawn.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_labelled))
     sample = stored(documents.select("doc_id", "text").join(drawn, "doc_id").select("text", "toxic"), "labelled")
     uses = sample.where("toxic = 1").mapInArrow(_terms, "term string, word string, near string").groupBy("term").agg(
         F.count_distinct("near").alias("uses"), F.count_distinct("word").alias("forms"))

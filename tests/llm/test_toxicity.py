@@ -58,3 +58,12 @@ def test_words_below_a_learned_beginning_match_with_an_edit(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     lexicon = X.Lexicon(X.fit_toxicity(docs, docs.select("doc_id", F.lit(1).alias("toxic"))).entries)
     assert [lexicon.match(w) for w in ("villany", "villain", "1illain", "million")] == ["exact", "exact", "edited", None]
+
+
+def test_earlier_quotations_do_not_shift_later_ones():
+    lexicon = X.Lexicon(["villain"])
+    long = "This is said at length, " * 5
+    assert X.evidence(f'"{long}", she said. You villain! Then he wrote "go away".', lexicon)[0] == "exact"
+    assert X.evidence(f'"{long}", she said. "You villain!" he read.\nA villain" there', lexicon)[:2] == ("exact", 1)
+    assert X.evidence("«O villain», „my villain“ and “a villain”", lexicon)[:2] == ("quoted", 3)
+    assert X.evidence('"' * 50_001 + "villain" + "“" * 50_000, lexicon)[0] == "exact"
