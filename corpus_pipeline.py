@@ -12,13 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from listlens.llm import decontamination, near_duplicates, source_mix, token_files, toxicity
-from listlens.llm.shared import stored, table
+from listlens.llm.shared import set_aside, stored, table
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Drop documents that are more likely toxic than not."""
     model = toxicity.fit_toxicity(docs, table(spark, data_dir, "labels").where(~toxicity.held_out()))
-    return toxicity.score_toxicity(docs, model).where("score < 0.5").select(*docs.columns)
+    docs, restore = set_aside(docs, "score")
+    return restore(toxicity.score_toxicity(docs, model).where("score < 0.5").select(*docs.columns))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
@@ -27,6 +28,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     Rows that repeat a doc_id are one document, and so are rows without a doc_id that have equal texts.  A document without
     an id stays only if its group has none with an id.
     """
+    docs, restore = set_aside(docs, "own_id", "row")
     unnamed = F.lit(2**62) + F.xxhash64("text").bitwiseAND(F.lit(2**62 - 1))  # behind usual ids
     named = docs.withColumn("own_id", F.coalesce(F.col("doc_id").cast("long"), unnamed))
     groups = near_duplicates.near_duplicate_groups(named.select(F.col("own_id").alias("doc_id"), "text"))
@@ -34,7 +36,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     repeated = stored(named.groupBy("own_id").count().where("count > 1").select("own_id"), "repeated")
     kept = named.join(copies, "own_id", "left_anti")
     first = kept.join(repeated, "own_id", "left_semi").groupBy("own_id").agg(F.min(F.struct(*docs.columns)).alias("row"))
-    return kept.join(repeated, "own_id", "left_anti").select(*docs.columns).union(first.select("row.*"))
+    return restore(kept.join(repeated, "own_id", "left_anti").select(*docs.columns).union(first.select("row.*")))
 
 
 def cut_benchmarks(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
