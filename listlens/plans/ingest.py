@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from listlens.functions.dates import utc_day
 from listlens.operators.upsert import as_stored, upsert_by_key, with_line_order
 from listlens.plans.common import catalog, lists
 from listlens.sources.exports import (
@@ -79,9 +80,8 @@ def score_trend(lines: DataFrame) -> DataFrame:
         "batch_id", "line_no", "arrived_at", "kind", "reason", "exported_at", "anime_id", "my_score")
     first = parsed.groupBy("batch_id", "line_no").agg(
         F.min(F.struct("arrived_at", "kind", "reason", "exported_at", "anime_id", "my_score")).alias("line")).select("line.*")
-    day = F.date_add(F.lit("1970-01-01").cast("date"), F.floor(F.unix_seconds("exported_at") / 86400).cast("int"))
     valid = first.where((F.col("kind") == "data") & F.col("reason").isNull())
-    return valid.groupBy("anime_id", F.trunc(day, "month").alias("month")).agg(
+    return valid.groupBy("anime_id", F.trunc(utc_day("exported_at"), "month").alias("month")).agg(
         F.avg("my_score").cast("float").alias("average_score"))
 
 

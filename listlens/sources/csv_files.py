@@ -82,6 +82,12 @@ def read_catalog_csv(spark: SparkSession, path: str) -> DataFrame:
     return read_csv_table(spark, path, ANIME_CATALOG, "anime_id")
 
 
+def write_csv(df: DataFrame, path: str) -> None:
+    """Write ``df`` as new CSV files with a header, from which :func:`read_csv_table` reads the same rows."""
+    (df.write.option("header", True).option("escape", '"').option("quoteAll", True)
+     .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False).csv(path))
+
+
 def create_source_tables(spark: SparkSession, database: str, location: str) -> None:
     """Create the database and the two typed input tables when missing."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {database}")

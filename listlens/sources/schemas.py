@@ -58,12 +58,31 @@ ANALYSIS_REQUESTS = _schema(
     ("studio", StringType()),
 )
 
+# Raw site dump: accounts, and every saved change of a title on a user's list.
+SITE_ACCOUNTS = _schema(
+    ("user_id", LongType()),
+    ("gender", StringType()),
+    ("birth_date", StringType()),
+    ("joined_at", TimestampType()),
+    ("closed_at", TimestampType()),
+)
+SITE_LIST_RECORDS = _schema(
+    ("record_id", LongType()),
+    ("user_id", LongType()),
+    ("anime_id", LongType()),
+    ("my_score", LongType()),
+    ("my_status", LongType()),
+    ("updated_at", TimestampType()),
+)
+
 INPUT_SCHEMAS = {
     "anime_lists": ANIME_LISTS,
     "anime_catalog": ANIME_CATALOG,
     "list_export_lines": EXPORT_LINES,
     "catalog_export_lines": EXPORT_LINES,
     "analysis_requests": ANALYSIS_REQUESTS,
+    "site_accounts": SITE_ACCOUNTS,
+    "site_list_records": SITE_LIST_RECORDS,
 }
 
 # The six stored analysis results.

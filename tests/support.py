@@ -7,7 +7,8 @@ import os
 
 import duckdb
 
-TABLES = ("anime_lists", "anime_catalog", "list_export_lines", "catalog_export_lines", "analysis_requests")
+TABLES = ("anime_lists", "anime_catalog", "list_export_lines", "catalog_export_lines", "analysis_requests", "site_accounts",
+          "site_list_records")
 
 
 def duck(data_dir: str) -> duckdb.DuckDBPyConnection:
