@@ -60,9 +60,9 @@ def retention(accounts: DataFrame, records: DataFrame) -> DataFrame:
         "cohort_month", "months_after", "accounts", "active", (F.col("active") / F.col("accounts")).alias("share"))
 
 
-def erase_accounts(table: KeyedTable, accounts: DataFrame) -> None:
-    """Remove every entry of a closed account from the list table and its files."""
-    table.erase("user_id", accounts.where("closed_at IS NOT NULL").select("user_id").distinct())
+def erase_accounts(table: KeyedTable, accounts: DataFrame) -> list[str]:
+    """Remove every entry of a closed account from the list table; returns folders of earlier runs that are still to be deleted."""
+    return table.erase("user_id", accounts.where("closed_at IS NOT NULL").select("user_id").distinct())
 
 
 # ------------------------------------------------------------- entry points

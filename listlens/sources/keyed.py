@@ -12,9 +12,9 @@ stops before leaves the table as it was and can be repeated; repeating a
 finished one changes nothing, as rows keep their application order.  One
 writer at a time may merge into a table.
 
-A table has two folders for its files and uses one of them.  Erasing rows
-writes what is left to the other one and then empties the first, so that no
-file still holds an erased row.
+Erasing rows writes what is left as a new base and empties the earlier
+files that this process wrote.  Files of earlier runs are never removed, but
+named to the caller.
 """
 
 from __future__ import annotations
@@ -34,6 +34,7 @@ ORDER = [StructField(name, kind) for name, kind in zip(ORDER_COLUMNS, (Timestamp
 DELIVERIES = StructType([StructField("batch_id", LongType()), StructField("arrived_at", TimestampType())])
 COMPACTED_SHARE = 0.25  # changes per base row from which on a new base is written
 MOST_COMMITS = 50
+WRITTEN: set[str] = set()  # the folders of all commits that this process has begun
 
 
 class KeyedTable:
@@ -54,19 +55,16 @@ class KeyedTable:
         base = log.where("base").agg(F.max("number").alias("latest"))
         return sorted(log.join(F.broadcast(base), F.col("number") >= F.col("latest")).drop("latest").collect())
 
-    def _area(self, commits: list) -> str:
-        """The folder that holds the files of ``commits``."""
-        return commits[-1].folder.rsplit("/", 1)[0] if commits else self.store.path(self.name)
-
     def _read(self, part: str, commits: list) -> DataFrame:
         schema = self._parts[part]
         if not commits:
             return self.store.spark.createDataFrame([], schema)
         return self.store.spark.read.format(self.store.fmt).schema(schema).load([f"{c.folder}/{part}" for c in commits])
 
-    def _commit(self, base: bool, number: int, area: str | None = None, **parts: DataFrame | None) -> None:
+    def _commit(self, base: bool, number: int, **parts: DataFrame | None) -> None:
         spark, fmt = self.store.spark, self.store.fmt
-        folder = f"{area or self._area(self._commits())}/{number}-{uuid.uuid4().hex[:12]}"
+        folder = f"{self.store.path(self.name)}/{number}-{uuid.uuid4().hex[:12]}"
+        WRITTEN.add(folder)
         for part, schema in self._parts.items():
             rows = parts.get(part)
             rows = spark.createDataFrame([], schema) if rows is None else conform(rows, schema)
@@ -154,17 +152,19 @@ class KeyedTable:
         self._commit(True, commits[-1].number + 1, rows=self._current(commits), deliveries=self._read("deliveries", commits),
                      rejects=self._read("rejects", commits))
 
-    def erase(self, column: str, values: DataFrame) -> None:
-        """Remove the rows whose ``column`` is among ``values`` (a column of that name) from the table and from all of its files.
+    def erase(self, column: str, values: DataFrame) -> list[str]:
+        """Remove the rows whose ``column`` is among ``values`` (a column of that name) from the table.
 
-        NULL is among no values.  Applied deliveries stay recorded, so applying them again brings no row back.  Whoever reads
-        the table meanwhile has to start again.
+        NULL is among no values.  Applied deliveries stay recorded, so applying them again brings no row back.  Earlier files that
+        this process wrote are emptied; whoever reads them meanwhile has to start again.  Returns the folders that other runs
+        wrote: they may still hold erased rows until their owner deletes them.
         """
-        commits = self._commits()
-        used, name = self._area(commits), self.store.path(self.name)
-        free = f"{name}_2" if used == name else name
+        commits, spark = self._commits(), self.store.spark
+        earlier = [folder for folder in WRITTEN if folder.startswith(f"{self.store.path(self.name)}/")]
         kept = self._current(commits).join(values.select(column), column, "left_anti")
-        self._commit(True, commits[-1].number + 1, free, rows=kept, deliveries=self._read("deliveries", commits),
+        self._commit(True, commits[-1].number + 1, rows=kept, deliveries=self._read("deliveries", commits),
                      rejects=self._read("rejects", commits))
-        nothing = self.store.spark.createDataFrame([], self.schema)
-        nothing.write.format(self.store.fmt).mode("overwrite").save(used)
+        for folder in earlier:
+            spark.createDataFrame([], self._parts["rows"]).write.format(self.store.fmt).mode("overwrite").save(f"{folder}/rows")
+        logged = self.store.read(f"{self.name}_log", LOG).select("folder").collect()
+        return sorted({r.folder for r in logged} - WRITTEN)

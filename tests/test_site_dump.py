@@ -9,6 +9,7 @@ import pytest
 
 from listlens.plans import site_dump
 from listlens.plans.ingest import apply_deliveries, list_table
+from listlens.sources import keyed
 from listlens.sources.csv_files import read_list_csv, write_csv
 from listlens.sources.exports import LIST_EXPORT
 from listlens.sources.schemas import ANIME_LISTS, EXPORT_LINES, SITE_ACCOUNTS, SITE_LIST_RECORDS
@@ -62,7 +63,7 @@ def delivery(spark, batch: int, *lines: str):
     return spark.createDataFrame([(batch, "f.csv", arrived, arrived, n, line) for n, line in rows], EXPORT_LINES)
 
 
-def test_erased_entries_stay_away_and_leave_no_file(spark, tmp_path):
+def test_erased_entries_stay_away_and_leave_no_file(spark, tmp_path, monkeypatch):
     store = TableStore(spark, str(tmp_path / "store"))
     table = list_table(store)
     stored = spark.createDataFrame([(1, 10, 5, 2, 100, "kept", 20), (2, 10, 5, 2, 200, "gone", 20), (3, 10, 5, 2, None, "kept", 20),
@@ -71,11 +72,14 @@ def test_erased_entries_stay_away_and_leave_no_file(spark, tmp_path):
     closed = accounts_of(spark, (200, None, None, None, datetime(2030, 1, 1)), (100, None, None, None, None), (None, None, None, None, datetime(2024, 1, 1)))
     for lines in (first, first, delivery(spark, 2, "7,10,6,2,200,gone,20")):
         apply_deliveries(table, lines, LIST_EXPORT, stored)
-        site_dump.erase_accounts(table, closed)
+        assert site_dump.erase_accounts(table, closed) == []
         assert sorted(r[0] for r in rows_of(table.rows())) == [1, 3, 4]
         assert table.rejects().count() == 1
         folders = [d for d, _, files in os.walk(tmp_path / "store") if "rows" in d and any(f.endswith(".parquet") for f in files)]
         assert folders and {r[0] for d in folders for r in spark.read.parquet(d).select("gender").collect()} == {"kept"}
+    monkeypatch.setattr(keyed, "WRITTEN", set())  # as in a later run, which removes no file of this one
+    base = table._commits()[0].folder
+    assert base in site_dump.erase_accounts(table, closed) and spark.read.parquet(f"{base}/rows").count() == 3
 
 
 def test_retention_counts_each_account_once_a_month(spark):
