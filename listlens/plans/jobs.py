@@ -2,7 +2,8 @@
 
 ``run_analysis_requests`` resolves every queued invocation first -- unknown
 names are refused before anything is written -- and then runs the accepted
-ones in request order, each replacing only its own result table.
+ones, each replacing only its own result table.  Requests for the same
+analysis share one run, and the tables end as after running all in order.
 
 ``refresh_all_analyses`` applies every delivered export file to the keyed
 list and catalog tables, stores them, and rebuilds the six result tables
@@ -16,10 +17,16 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listlens.operators.dedup import users
 from listlens.plans.analyses import JOB_NAMES, run_analysis
 from listlens.plans.common import catalog, lists
 from listlens.plans.ingest import refresh_keyed_tables
-from listlens.sources.tables import TableStore, read_input, session_store
+from listlens.plans.studios import requested_portfolios
+from listlens.sources.schemas import RESULT_SCHEMAS
+from listlens.sources.tables import TableStore, conform, read_input, session_store, staged
+
+# Analyses that only look at users' gender and age.
+USER_JOBS = ("gender_analysis", "age_analysis", "age_gender_analysis")
 
 
 def resolve_requests(requests: DataFrame) -> DataFrame:
@@ -45,18 +52,29 @@ def resolve_requests(requests: DataFrame) -> DataFrame:
     )
 
 
+def user_rows(entries: DataFrame) -> DataFrame:
+    """A stored list table with one row per user, on which the analyses in ``USER_JOBS`` give the same as on ``entries``."""
+    return staged(users(entries).select(F.lit(0).cast("long").alias("id"), "user_id", "gender", "age"), "users")
+
+
 def run_requests(store: TableStore, requests: DataFrame, entries: DataFrame, titles: DataFrame) -> DataFrame:
-    """Run accepted requests in (requested_at, request_id) order; return the resolution.
+    """Run the accepted requests; return the resolution.
 
-    The queue is a small control table (one row per invocation), so it is
-    brought to the driver to sequence the runs; the analyses themselves run
-    as Spark jobs over the full tables.
+    The input is the same for all requests, so each analysis runs once, however often it is requested, and the portfolios of all
+    requested studios are counted in one pass.  Analyses run in the (requested_at, request_id) order of their last request, so
+    every result table ends with the output of the last request for it.
     """
     resolved = resolve_requests(requests)
-    accepted = (resolved.where(F.col("analysis").isNotNull())
-                .orderBy("requested_at", "request_id").select("request_id", "_job", "studio").collect())
-    for row in accepted:
-        run_analysis(store, entries, titles, row["_job"], row["studio"])
+    accepted = resolved.where(F.col("analysis").isNotNull())
+    last = accepted.groupBy("analysis").agg(F.max(F.struct("requested_at", "request_id", "_job", "studio")).alias("last"))
+    runs = last.orderBy("last.requested_at", "last.request_id").select("analysis", "last._job", "last.studio").collect()
+    people = user_rows(entries) if any(run.analysis in USER_JOBS for run in runs) else None
+    for run in runs:
+        if run.analysis == "studio_portfolio_analysis":
+            portfolios = staged(requested_portfolios(accepted, titles), "portfolios")
+            store.replace(run["_job"], conform(portfolios.where(F.col("studio") == run.studio), RESULT_SCHEMAS[run["_job"]]))
+        else:
+            run_analysis(store, people if run.analysis in USER_JOBS else entries, titles, run["_job"])
     return resolved.select("request_id", "analysis", "studio", "result_table")
 
 

@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import math
+from datetime import datetime
 
 import pytest
 
 from support import assert_matches_sql, duck, rows_of
 from listlens.plans import jobs, sketches
 from listlens.plans.analyses import GENDER_ANALYSIS_SQL, GENRE_ANALYSIS_SQL
+from listlens.sources.schemas import ANIME_LISTS
 from listlens.sources.tables import TableStore
 
 
@@ -91,3 +93,18 @@ def test_refresh_is_repeatable(spark, sf001, tmp_path):
     again = sorted(rows_of(jobs.refresh(spark, sf001, store)))
     assert first == again
     assert [t for t, _ in first] == sorted(jobs.RESULT_TABLES)
+
+
+def test_repeated_requests_share_a_run(spark, tmp_path, monkeypatch):
+    # Made-up requests: many for few analyses, the last one for a studio.
+    titles = spark.createDataFrame([(1, "A", "x, y"), (2, "B", "y")], "anime_id long, studio string, genre string")
+    entries = spark.createDataFrame([(1, 1, 5, 2, 7, "Male", 20), (2, 2, 6, 2, 7, "Female", 30)], ANIME_LISTS)
+    rows = [(n, datetime(2024, 1, 1 + n), job, studio) for n, (job, studio) in enumerate(
+        [("genre_analysis", "A"), ("GENRE_ANALYSIS", None), ("gender_analysis", "A"), (" age_analysis", None)] * 4 + [("genre_analysis", "B")])]
+    requests = spark.createDataFrame(rows, "request_id long, requested_at timestamp, job string, studio string")
+    store, replaced, replace = TableStore(spark, str(tmp_path / "store")), [], TableStore.replace
+    monkeypatch.setattr(TableStore, "replace", lambda self, name, df: replaced.append(name) or replace(self, name, df))
+    assert jobs.run_requests(store, requests, entries, titles).count() == 17
+    assert replaced == ["genre_analysis", "gender_analysis", "genre_analysis"]
+    assert rows_of(store.read("genre_analysis")) == [("y", 1)] and rows_of(store.read("gender_analysis")) == [("Male", 100.0)]
+    assert not store.exists("age_analysis")
