@@ -52,14 +52,20 @@ def upsert_by_key(existing: DataFrame, incoming: DataFrame, key: str, columns: l
     return latest_rows(both[0].unionByName(both[1]), key, columns)
 
 
-def apply_changes(base: DataFrame, changes: DataFrame, key: str, columns: list[str]) -> DataFrame:
-    """:func:`upsert_by_key` for a ``base`` with one row per key and few changes.
+def apply_changes(base: DataFrame, changes: DataFrame, key: str, columns: list[str], few: bool = True) -> DataFrame:
+    """:func:`upsert_by_key` for a ``base`` with one row per key.
 
     The base is joined to the changes instead of being aggregated: while
     the changes are small enough to be broadcast, none of its rows is shuffled.
+    Changes that are not ``few`` are merged by one full join, which shuffles the base once.
     """
     latest = latest_rows(changes, key, columns)
-    updated = base.join(latest.select(key, _row(key, columns).alias("_new")), key, "left")
+    new = latest.select(key, _row(key, columns).alias("_new"))
+    if not few:
+        stored = F.when(F.col("_stored"), _row(key, columns))
+        both = base.withColumn("_stored", F.lit(True)).join(new, key, "full_outer")
+        return _unpacked(both.select(key, F.greatest(stored, "_new").alias("_row")), key, columns)
+    updated = base.join(new, key, "left")
     updated = updated.select(key, F.greatest(_row(key, columns), "_new").alias("_row"))
     known = base.select(key).join(latest.select(key), key, "left_semi")
     added = latest.join(known, key, "left_anti").select(*columns, *ORDER_COLUMNS)

@@ -85,9 +85,10 @@ def refresh(spark: SparkSession, data_dir: str, store: TableStore) -> DataFrame:
     """Merge export files into the stored keyed tables, then rebuild the six
     result tables from them; one row per result table with its row count."""
     entries_table, titles_table = refresh_keyed_tables(spark, data_dir, store)
-    entries, titles = entries_table.rows(), titles_table.rows()
+    entries, titles = staged(entries_table.rows(), "entries"), staged(titles_table.rows(), "titles")  # merged once for all
+    people = user_rows(entries)
     for job in RESULT_TABLES:
-        run_analysis(store, entries, titles, job)
+        run_analysis(store, people if job in USER_JOBS else entries, titles, job)
     counts = [store.read(t).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(t).alias("result_table"), "rows")
               for t in RESULT_TABLES]
     return reduce(DataFrame.unionByName, counts)

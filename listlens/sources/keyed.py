@@ -34,6 +34,7 @@ ORDER = [StructField(name, kind) for name, kind in zip(ORDER_COLUMNS, (Timestamp
 DELIVERIES = StructType([StructField("batch_id", LongType()), StructField("arrived_at", TimestampType())])
 COMPACTED_SHARE = 0.25  # changes per base row from which on a new base is written
 MOST_COMMITS = 50
+FEW_CHANGES = 100_000  # up to so many changed rows are joined to the base without shuffling it
 WRITTEN: set[str] = set()  # the folders of all commits that this process has begun
 
 
@@ -83,9 +84,10 @@ class KeyedTable:
         base, changes = self._read("rows", commits[:1]), self._read("rows", commits[1:])
         if keys is not None:
             base, changes = (df.join(keys.select(self.key), self.key, "left_semi") for df in (base, changes))
-        if sum(c.rows for c in commits[1:]) == 0:
+        changed = sum(c.rows for c in commits[1:])
+        if changed == 0:
             return base
-        return apply_changes(base, changes, self.key, self.columns)
+        return apply_changes(base, changes, self.key, self.columns, few=changed <= FEW_CHANGES)
 
     def rows(self) -> DataFrame:
         """The table with its public columns."""

@@ -27,7 +27,9 @@ def line(key: int, text: str | None, order: int) -> tuple:
     return key, text, "Action", datetime(2024, 1, 1 + order), order, 2
 
 
-def test_same_as_applying_lines_one_by_one(spark, table, monkeypatch):
+@pytest.mark.parametrize("few", [0, 1000])
+def test_same_as_applying_lines_one_by_one(spark, table, monkeypatch, few):
+    monkeypatch.setattr(keyed, "FEW_CHANGES", few)
     monkeypatch.setattr(keyed, "MOST_COMMITS", 4)  # so that some of the merges write a new base
     rng = random.Random(6)
     expected = {k: (None, f"seed{k}") for k in range(40)}
@@ -82,3 +84,11 @@ def test_loads_replace_rows_but_yield_to_later_lines(spark, table):
     assert sorted(rows_of(table.rows())) == [(1, "dump", None), (2, "twice", "Drama")]
     table.merge(spark.createDataFrame([line(1, "line", 5), line(2, "next", 6)], INCOMING))
     assert sorted(rows_of(table.rows())) == [(1, "dump", None), (2, "next", "Action")]
+
+
+def test_many_changes_shuffle_the_base_once(spark, table, monkeypatch):
+    monkeypatch.setattr(keyed, "FEW_CHANGES", 1)
+    monkeypatch.setattr(keyed, "COMPACTED_SHARE", 9)
+    table.merge(spark.createDataFrame([line(k, "x", 1) for k in range(4)], INCOMING), seed=spark.createDataFrame([(1, "s", "Action")], SCHEMA))
+    plan = table.rows()._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.count("Join") == 1 and table.rows().count() == 4
