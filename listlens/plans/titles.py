@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from listlens.operators.clustering import clustered
 from listlens.operators.counting import count_by_key, percent_of_total, pivot_counts
 from listlens.operators.dedup import users
 from listlens.operators.lookup import GENRE_NOT_FOUND, lookup_with_default
@@ -33,6 +34,16 @@ def user_title_pairs(entries: DataFrame) -> DataFrame:
     return entries.where(F.col("anime_id").isNotNull()).select("user_id", "anime_id").distinct()
 
 
+def titles_by_user(entries: DataFrame) -> DataFrame:
+    """user_id, gender, anime_id: each distinct title of each user, with the gender of the user's earliest entry.
+
+    All rows of a user are in one partition, so that grouping them further by user shuffles nothing.
+    """
+    people = clustered(entries.select("user_id", "id", "gender", "anime_id"), "user_id").groupBy("user_id").agg(
+        F.min(F.struct("id", "gender")).alias("_first"), F.collect_set("anime_id").alias("_titles"))
+    return people.select("user_id", F.col("_first.gender").alias("gender"), F.explode("_titles").alias("anime_id"))
+
+
 def title_entries(entries: DataFrame) -> DataFrame:
     """anime_id, entries: all rows per title (NULL its own row)."""
     return count_by_key(entries, "anime_id", name="entries")
