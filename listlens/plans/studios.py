@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 
 from listlens.functions.genres import explode_tokens
 from listlens.operators.counting import count_by_key
-from listlens.operators.dedup import users
 from listlens.plans.common import TOKENS_CTE, USERS_CTE, catalog, lists
 from listlens.plans.genres import entry_totals_per_title
-from listlens.plans.titles import null_safe_user_join, user_title_pairs
+from listlens.plans.titles import titles_by_user
 from listlens.sources.tables import read_input
 
 
@@ -49,9 +48,8 @@ def studio_scores(entries: DataFrame, titles: DataFrame) -> DataFrame:
 
 def studio_audience(entries: DataFrame, titles: DataFrame) -> DataFrame:
     studios = titles.where(F.col("studio").isNotNull()).select("anime_id", "studio")
-    studio_users = user_title_pairs(entries).join(studios, "anime_id").select("studio", "user_id").distinct()
-    with_gender = null_safe_user_join(studio_users, users(entries), ["gender"])
-    return with_gender.groupBy("studio").agg(
+    studio_users = titles_by_user(entries).join(studios, "anime_id").select("studio", "gender", "user_id").distinct()
+    return studio_users.groupBy("studio").agg(
         F.count(F.lit(1)).alias("users"),
         F.count_if(F.col("gender") == "Male").alias("male"),
         F.count_if(F.col("gender") == "Female").alias("female"),
