@@ -12,6 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from listlens.operators.clustering import clustered
 from listlens.operators.counting import count_by_key, percent_of_total
 from listlens.operators.dedup import users
 from listlens.plans.common import USERS_CTE, lists
@@ -88,7 +89,7 @@ def list_sizes(entries: DataFrame) -> DataFrame:
 
 
 def entries_and_titles_per_user(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("user_id").agg(
+    return clustered(entries.select("user_id", "anime_id"), "user_id").groupBy("user_id").agg(
         F.count(F.lit(1)).alias("entries"), F.count_distinct("anime_id").alias("titles")
     )
 
