@@ -7,8 +7,8 @@ fails the load (the job raises) instead of loading silently.  Quoted fields
 may contain commas and line breaks, and doubled quotes read as one quote.
 Text is kept exactly, surrounding blanks included; empty text is NULL.
 
-As a record may span lines, one task reads each file from its start to its
-end: deliver large dumps as many files.
+Large files are read by several tasks.  Only a file in which a record spans
+lines is read by one task from its start to its end.
 """
 
 from __future__ import annotations
@@ -32,6 +32,13 @@ def files_by_header(spark: SparkSession, path: str) -> dict[str, list[str]]:
     return {r["header"]: r["files"] for r in first.groupBy("header").agg(F.collect_list("file").alias("files")).collect()}
 
 
+def files_with_long_records(spark: SparkSession, path: str) -> set[str]:
+    """The CSV files at ``path`` in which a record may span lines: those with a line that leaves a quote open."""
+    quotes = F.length("value") - F.length(F.replace("value", F.lit('"'), F.lit("")))
+    lines = spark.read.text(path).select("value", F.col("_metadata.file_path").alias("file"))
+    return {r["file"] for r in lines.where(quotes % 2 == 1).select("file").distinct().collect()}
+
+
 def read_csv_table(spark: SparkSession, path: str, schema: StructType, key: str) -> DataFrame:
     """Typed rows of the CSV file(s) at ``path``, bound by header name.
 
@@ -41,16 +48,20 @@ def read_csv_table(spark: SparkSession, path: str, schema: StructType, key: str)
     and NULL keys all fail the job.
     """
     parts = []
+    long_records = files_with_long_records(spark, path)
     for header, files in files_by_header(spark, path).items():
         names = next(csv.reader([header.removeprefix("\ufeff")]), [])
         missing = [f.name for f in schema.fields if f.name not in names]
         if missing:
             raise ValueError(f"CSV header lacks columns {missing}: {files[0]}")
-        raw = (spark.read.schema(StructType([StructField(n, StringType()) for n in names]))
-               .option("header", True).option("escape", '"').option("mode", "FAILFAST").option("multiLine", True)
-               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
-               .csv(path).where(F.col("_metadata.file_path").isin(files)))
-        parts.append(_typed(raw, schema, key))
+        for whole in (False, True):
+            some = [f for f in files if (f in long_records) == whole]
+            if some:
+                raw = (spark.read.schema(StructType([StructField(n, StringType()) for n in names]))
+                       .option("header", True).option("escape", '"').option("mode", "FAILFAST").option("multiLine", whole)
+                       .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+                       .csv(path).where(F.col("_metadata.file_path").isin(some)))
+                parts.append(_typed(raw, schema, key))
     if not parts:
         raise ValueError(f"no CSV header found: {path}")
     return reduce(DataFrame.unionByName, parts)

@@ -51,3 +51,22 @@ def test_source_tables_are_created_once(spark, tmp_path):
     create_source_tables(spark, "listlens_test", str(tmp_path / "tables"))
     create_source_tables(spark, "listlens_test", str(tmp_path / "tables"))
     assert [f.name for f in spark.table("listlens_test.anime_catalog").schema.fields] == ["anime_id", "studio", "genre"]
+
+
+def test_only_files_with_long_records_are_read_by_one_task(spark, tmp_path):
+    lines = "".join(f'{i},"A ""{i}""","Action, Drama"\n' for i in range(1, 2001))
+    (tmp_path / "plain").mkdir()
+    (tmp_path / "mixed").mkdir()
+    write(tmp_path / "plain", "a.csv", "anime_id,studio,genre\n" + lines)
+    write(tmp_path / "mixed", "a.csv", "anime_id,studio,genre\n" + lines)
+    write(tmp_path / "mixed", "b.csv", 'anime_id,studio,genre\n5000,"North\nSouth",Drama\n')
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "10000")
+    try:
+        plain, mixed = (read_catalog_csv(spark, str(tmp_path / name)) for name in ("plain", "mixed"))
+        assert plain.rdd.getNumPartitions() > 3
+        expected = [(i, f'A "{i}"', "Action, Drama") for i in range(1, 2001)]
+        assert sorted(rows_of(plain)) == expected
+        assert sorted(rows_of(mixed)) == [*expected, (5000, "North\nSouth", "Drama")]
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
