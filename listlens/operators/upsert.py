@@ -52,16 +52,18 @@ def upsert_by_key(existing: DataFrame, incoming: DataFrame, key: str, columns: l
     return latest_rows(both[0].unionByName(both[1]), key, columns)
 
 
-def apply_changes(base: DataFrame, changes: DataFrame, key: str, columns: list[str], few: bool = True) -> DataFrame:
+def apply_changes(base: DataFrame, changes: DataFrame, key: str, columns: list[str], tasks: int | None = None) -> DataFrame:
     """:func:`upsert_by_key` for a ``base`` with one row per key.
 
     The base is joined to the changes instead of being aggregated: while
     the changes are small enough to be broadcast, none of its rows is shuffled.
-    Changes that are not ``few`` are merged by one full join, which shuffles the base once.
+    With a number of ``tasks``, which many changes need, they are merged by one full join, which shuffles the base once.
     """
+    if tasks:
+        base, changes = (df.select(*columns, *ORDER_COLUMNS).repartition(tasks, key) for df in (base, changes))
     latest = latest_rows(changes, key, columns)
     new = latest.select(key, _row(key, columns).alias("_new"))
-    if not few:
+    if tasks:
         stored = F.when(F.col("_stored"), _row(key, columns))
         both = base.withColumn("_stored", F.lit(True)).join(new, key, "full_outer")
         return _unpacked(both.select(key, F.greatest(stored, "_new").alias("_row")), key, columns)

@@ -20,6 +20,7 @@ named to the caller.
 from __future__ import annotations
 
 import uuid
+from math import ceil
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -35,6 +36,7 @@ DELIVERIES = StructType([StructField("batch_id", LongType()), StructField("arriv
 COMPACTED_SHARE = 0.25  # changes per base row from which on a new base is written
 MOST_COMMITS = 50
 FEW_CHANGES = 100_000  # up to so many changed rows are joined to the base without shuffling it
+PART_ROWS = 500_000  # rows that one task brings together by key
 WRITTEN: set[str] = set()  # the folders of all commits that this process has begun
 
 
@@ -62,7 +64,8 @@ class KeyedTable:
             return self.store.spark.createDataFrame([], schema)
         return self.store.spark.read.format(self.store.fmt).schema(schema).load([f"{c.folder}/{part}" for c in commits])
 
-    def _commit(self, base: bool, number: int, **parts: DataFrame | None) -> None:
+    def _write(self, number: int, **parts: DataFrame | None) -> tuple[str, int]:
+        """Write the parts of a commit to a new folder; returns it and its number of rows."""
         spark, fmt = self.store.spark, self.store.fmt
         folder = f"{self.store.path(self.name)}/{number}-{uuid.uuid4().hex[:12]}"
         WRITTEN.add(folder)
@@ -70,32 +73,62 @@ class KeyedTable:
             rows = parts.get(part)
             rows = spark.createDataFrame([], schema) if rows is None else conform(rows, schema)
             rows.write.format(fmt).save(f"{folder}/{part}")
-        rows = spark.read.format(fmt).schema(self._parts["rows"]).load(f"{folder}/rows").count()
-        if not (base or rows or parts.get("deliveries")):
-            return  # nothing has changed
-        self.store.append(f"{self.name}_log", spark.createDataFrame([(number, base, folder, rows)], LOG).coalesce(1))
+        return folder, spark.read.format(fmt).schema(self._parts["rows"]).load(f"{folder}/rows").count()
+
+    def _log(self, number: int, base: bool, folder: str, rows: int) -> None:
+        self.store.append(f"{self.name}_log", self.store.spark.createDataFrame([(number, base, folder, rows)], LOG).coalesce(1))
+
+    def _commit(self, base: bool, number: int, **parts: DataFrame | None) -> None:
+        folder, rows = self._write(number, **parts)
+        if base or rows or parts.get("deliveries"):  # else nothing has changed
+            self._log(number, base, folder, rows)
+
+    def _fill(self, number: int, rows: DataFrame, **parts: DataFrame) -> None:
+        """Commit ``rows`` that come without an order as the base of a table without rows.
+
+        They are written as they come, and only their keys are shuffled to look for repeated ones.  If there are any, the rows are
+        written once more with one row per key.
+        """
+        folder, count = self._write(number, rows=as_stored(rows, self.columns), **parts)
+        if count:
+            written = self.store.spark.read.format(self.store.fmt).schema(self._parts["rows"]).load(f"{folder}/rows")
+            tasks = ceil(count / PART_ROWS)
+            if not written.select(self.key).repartition(tasks, self.key).groupBy(self.key).count().where("count > 1").isEmpty():
+                single = latest_rows(written.repartition(tasks, self.key), self.key, self.columns)
+                repeating = folder
+                folder, count = self._write(number, rows=single, **parts)
+                self._empty(repeating)
+        if count or number == 0:
+            self._log(number, True, folder, count)
+
+    def _empty(self, folder: str) -> None:
+        """Leave no row in a folder that this process wrote."""
+        self.store.spark.createDataFrame([], self._parts["rows"]).write.format(self.store.fmt).mode("overwrite").save(f"{folder}/rows")
 
     # ------------------------------------------------------------- reading
 
     def exists(self) -> bool:
         return bool(self._commits())
 
-    def _current(self, commits: list, keys: DataFrame | None = None) -> DataFrame:
+    def _current(self, commits: list, keys: DataFrame | None = None, columns: list[str] | None = None) -> DataFrame:
         base, changes = self._read("rows", commits[:1]), self._read("rows", commits[1:])
         if keys is not None:
             base, changes = (df.join(keys.select(self.key), self.key, "left_semi") for df in (base, changes))
         changed = sum(c.rows for c in commits[1:])
         if changed == 0:
             return base
-        return apply_changes(base, changes, self.key, self.columns, few=changed <= FEW_CHANGES)
+        tasks = None if changed <= FEW_CHANGES else ceil((commits[0].rows + changed) / PART_ROWS)
+        return apply_changes(base, changes, self.key, columns or self.columns, tasks)
 
-    def rows(self) -> DataFrame:
-        """The table with its public columns."""
-        return self._current(self._commits()).select(*self.columns)
+    def rows(self, *columns: str) -> DataFrame:
+        """The table with its public columns, or only with those named, the key among them."""
+        wanted = list(columns) or self.columns
+        return self._current(self._commits(), columns=wanted).select(*wanted)
 
-    def rows_for(self, keys: DataFrame) -> DataFrame:
-        """Current rows of the given keys."""
-        return self._current(self._commits(), keys).select(*self.columns)
+    def rows_for(self, keys: DataFrame, *columns: str) -> DataFrame:
+        """Current rows of the given keys, with all or the named columns as in :meth:`rows`."""
+        wanted = list(columns) or self.columns
+        return self._current(self._commits(), keys, wanted).select(*wanted)
 
     def applied_deliveries(self) -> DataFrame:
         """(batch_id, arrived_at) of every delivery merged so far."""
@@ -110,8 +143,7 @@ class KeyedTable:
     def create(self, seed: DataFrame | None = None) -> None:
         """Create the table when it is missing: empty, or with the rows of ``seed``, which come before any line."""
         if not self.exists():
-            rows = None if seed is None else latest_rows(as_stored(seed, self.columns), self.key, self.columns)
-            self._commit(True, 0, rows=rows)
+            self._fill(0, self.store.spark.createDataFrame([], self.schema) if seed is None else seed)
 
     def merge(self, incoming: DataFrame, seed: DataFrame | None = None, deliveries: DataFrame | None = None,
               rejects: DataFrame | None = None) -> None:
@@ -131,7 +163,11 @@ class KeyedTable:
         """
         self.create()
         commits = self._commits()
-        new = latest_rows(as_stored(rows, self.columns), self.key, self.columns)
+        if not any(c.rows for c in commits):
+            self._fill(commits[-1].number + 1, rows, deliveries=self._read("deliveries", commits), rejects=self._read("rejects", commits))
+            return
+        tasks = ceil(sum(c.rows for c in commits) / PART_ROWS)
+        new = latest_rows(as_stored(rows, self.columns).repartition(tasks, self.key), self.key, self.columns)
         values = F.struct(*self.columns[1:])
         current = self._current(commits).select(F.col(self.key).alias("_key"), values.alias("_old"),
                                                 *[F.col(c).alias(f"_old{c}") for c in ORDER_COLUMNS])
@@ -161,12 +197,12 @@ class KeyedTable:
         this process wrote are emptied; whoever reads them meanwhile has to start again.  Returns the folders that other runs
         wrote: they may still hold erased rows until their owner deletes them.
         """
-        commits, spark = self._commits(), self.store.spark
+        commits = self._commits()
         earlier = [folder for folder in WRITTEN if folder.startswith(f"{self.store.path(self.name)}/")]
         kept = self._current(commits).join(values.select(column), column, "left_anti")
         self._commit(True, commits[-1].number + 1, rows=kept, deliveries=self._read("deliveries", commits),
                      rejects=self._read("rejects", commits))
         for folder in earlier:
-            spark.createDataFrame([], self._parts["rows"]).write.format(self.store.fmt).mode("overwrite").save(f"{folder}/rows")
+            self._empty(folder)
         logged = self.store.read(f"{self.name}_log", LOG).select("folder").collect()
         return sorted({r.folder for r in logged} - WRITTEN)

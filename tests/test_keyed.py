@@ -7,7 +7,7 @@ from datetime import datetime
 
 import pytest
 
-from listlens.operators.upsert import ORDER_COLUMNS
+from listlens.operators.upsert import ORDER_COLUMNS, latest_rows
 from listlens.sources import keyed
 from listlens.sources.keyed import KeyedTable
 from listlens.sources.schemas import ANIME_CATALOG
@@ -92,3 +92,29 @@ def test_many_changes_shuffle_the_base_once(spark, table, monkeypatch):
     table.merge(spark.createDataFrame([line(k, "x", 1) for k in range(4)], INCOMING), seed=spark.createDataFrame([(1, "s", "Action")], SCHEMA))
     plan = table.rows()._jdf.queryExecution().optimizedPlan().toString()
     assert plan.count("Join") == 1 and table.rows().count() == 4
+
+
+def test_a_new_table_shuffles_only_the_keys_of_its_rows(spark, table, monkeypatch):
+    whole = []
+    monkeypatch.setattr(keyed, "latest_rows", lambda rows, *names: whole.append(rows) or latest_rows(rows, *names))
+    rows = spark.createDataFrame([(1, "a", None), (2, "b", "Drama")], SCHEMA)
+    table.load(rows)
+    assert not whole and sorted(rows_of(table.rows())) == [(1, "a", None), (2, "b", "Drama")]
+    assert [c.base for c in table._commits()] == [True]  # nothing is left to be merged
+
+
+@pytest.mark.parametrize("fill", ["create", "load"])
+def test_a_new_table_has_one_row_per_key(spark, table, fill):
+    getattr(table, fill)(spark.createDataFrame([(1, "a", None), (1, "b", None), (None, "a", None), (None, "c", None), (2, None, "x")], SCHEMA))
+    assert sorted(rows_of(table.rows()), key=str) == [(1, "b", None), (2, None, "x"), (None, "c", None)]
+    assert sum(spark.read.parquet(f"{folder}/rows").count() for folder in keyed.WRITTEN if folder.startswith(table.store.root)) == 3
+
+
+def test_only_the_named_columns_are_merged(spark, table, monkeypatch):
+    monkeypatch.setattr(keyed, "FEW_CHANGES", 0)
+    monkeypatch.setattr(keyed, "COMPACTED_SHARE", 9)
+    table.merge(spark.createDataFrame([line(1, "new", 1)], INCOMING), seed=spark.createDataFrame([(1, "s", "Drama"), (2, "t", "x")], SCHEMA))
+    some = table.rows("anime_id", "studio")
+    assert sorted(rows_of(some)) == [(1, "new"), (2, "t")]
+    steps = some._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    assert not [step for step in steps if "genre" in step and "Relation" not in step]
