@@ -28,12 +28,12 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from listlens.operators.dedup import users
+from listlens.operators.dedup import first_row_by_key
 from listlens.operators.upsert import with_line_order
 from listlens.sources.exports import DELIVERY, ExportLayout, classify_lines, max_of_strictly_earlier, valid_rows
 from listlens.sources.keyed import KeyedTable
 from listlens.sources.schemas import EXPORT_LINES, REJECTS
-from listlens.sources.tables import TableStore
+from listlens.sources.tables import TableStore, staged
 
 NO_HEADER = "no header line in this delivery"
 LINE_COLUMNS = [f.name for f in EXPORT_LINES.fields]
@@ -191,35 +191,43 @@ def user_count_handler(table: KeyedTable, layout: ExportLayout, seed: DataFrame,
     replaced and those named by the incoming lines.  Their attribute counts
     are taken from the table restricted to them before the merge (stored
     per epoch and reused if the batch is replayed) and again after it; the
-    difference is the batch's change.  No micro-batch reshuffles the table.
+    difference is the batch's change.  The first batch counts all users once
+    and takes its own from them.  Only the columns that tell users'
+    attributes are read.
     """
     store = table.store
     key = table.key
+    columns = [key, "user_id", attribute]
 
-    def counts_of(rows: DataFrame, affected: DataFrame) -> DataFrame:
-        mine = rows.join(affected, rows["user_id"].eqNullSafe(affected["_uid"]), "left_semi")
-        return users(mine).groupBy(attribute).agg(F.count(F.lit(1)).alias("rows"))
+    def touched(rows: DataFrame, affected: DataFrame) -> DataFrame:
+        return rows.join(affected, rows["user_id"].eqNullSafe(affected["_uid"]), "left_semi")
+
+    def people_of(rows: DataFrame) -> DataFrame:
+        return first_row_by_key(rows, "user_id", key, [attribute])
+
+    def counted(people: DataFrame) -> DataFrame:
+        return people.groupBy(attribute).agg(F.count(F.lit(1)).alias("rows"))
 
     def handle(batch: DataFrame, epoch: int) -> None:
         batch = batch.persist()
         classified = binder.classify(batch, epoch).persist()
         incoming = with_line_order(valid_rows(classified, layout)).persist()
-        existed = table.exists()
-        current = table.rows() if existed else seed
+        table.create(seed)
+        people = None
         if not store.exists(f"{prefix}_base"):
-            store.replace(f"{prefix}_base", users(current).groupBy(attribute).agg(F.count(F.lit(1)).alias("rows")))
-        keys = incoming.select(key).distinct()
+            people = staged(people_of(table.rows(*columns)), "users")
+            store.replace(f"{prefix}_base", counted(people))
         before_path = epoch_path(store, f"{prefix}_before", epoch)
+        load = lambda path: store.spark.read.format(store.fmt).load(path)
+        affected = lambda: load(epoch_path(store, f"{prefix}_users", epoch)).withColumnRenamed("user_id", "_uid")
         if not store.exists_path(before_path):
-            replaced = table.rows_for(keys) if existed else current.join(keys, key, "left_semi")
-            affected = replaced.select("user_id").unionByName(incoming.select("user_id")).distinct()
-            write_epoch(store, f"{prefix}_users", epoch, affected)
-            write_epoch(store, f"{prefix}_before", epoch, counts_of(current, affected.withColumnRenamed("user_id", "_uid")))
-        affected = store.spark.read.format(store.fmt).load(epoch_path(store, f"{prefix}_users", epoch))
-        affected = affected.withColumnRenamed("user_id", "_uid")
-        before = store.spark.read.format(store.fmt).load(before_path)
-        table.merge(incoming, seed=seed)
-        now = counts_of(table.rows(), affected)
+            replaced = table.rows_for(incoming.select(key).distinct(), key, "user_id")
+            write_epoch(store, f"{prefix}_users", epoch, replaced.select("user_id").unionByName(incoming.select("user_id")).distinct())
+            mine = touched(people, affected()) if people is not None else people_of(touched(table.rows(*columns), affected()))
+            write_epoch(store, f"{prefix}_before", epoch, counted(mine))
+        before = load(before_path)
+        table.merge(incoming)
+        now = counted(people_of(touched(table.rows(*columns), affected())))
         change = (now.unionByName(before.select(attribute, (-F.col("rows")).alias("rows")))
                   .groupBy(attribute).agg(F.sum("rows").alias("rows")))
         write_epoch(store, f"{prefix}_changes", epoch, change)
