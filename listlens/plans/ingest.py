@@ -93,9 +93,11 @@ def apply_deliveries(table: KeyedTable, lines: DataFrame, layout: ExportLayout,
     pending = lines.join(table.applied_deliveries(), ["batch_id", "arrived_at"], "left_anti")
     if pending.isEmpty():
         return
-    classified = classify_lines(pending, layout)
+    # Parsed once for the valid and the refused lines; only the latter need their text.
+    classified = classify_lines(pending, layout).where("kind = 'data'").withColumn("line", F.when(F.col("reason").isNotNull(), F.col("line"))).persist()
     table.merge(with_line_order(valid_rows(classified, layout)), deliveries=pending.select("batch_id", "arrived_at").distinct(),
                 rejects=rejected_rows(classified))
+    classified.unpersist()
 
 
 def list_table(store: TableStore) -> KeyedTable:

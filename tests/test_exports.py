@@ -4,14 +4,17 @@ line-by-line implementation of the same rules."""
 from __future__ import annotations
 
 import re
-from datetime import timezone
+from datetime import datetime, timezone
 
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from support import rows_of
 from listlens.plans import ingest
 from listlens.sources.exports import CATALOG_EXPORT, LIST_EXPORT
+from listlens.sources.schemas import ANIME_LISTS
+from listlens.sources.tables import TableStore
 
 FIELD = r'(?:"(?:[^"]|"")*"|[^",]*)'
 INTEGER = re.compile(r"-?[0-9]+")
@@ -158,3 +161,25 @@ def test_upserts_and_merge_summary_like_sequential_apply(spark, request, which):
     ctable, _ = sequential_merge(crows, cvalid, 3)
     cgot = rows_of(ingest.upsert_catalog(spark, data_dir))
     assert sorted(cgot, key=str) == sorted(ctable.values(), key=str)
+
+
+def test_delivered_lines_are_parsed_once(spark, tmp_path, monkeypatch):
+    # Made-up lines: one valid entry, one malformed.
+    at = datetime(2024, 1, 1)
+    text = ["id,anime_id,my_score,my_status,user_id,gender,age", "1,2,3,4,5,Male,20", "x,2,3,4,5,Male,20"]
+    lines = spark.createDataFrame([(1, "a.csv", at, at, n, line) for n, line in enumerate(text, 1)],
+                                  "batch_id long, file_name string, exported_at timestamp, arrived_at timestamp, line_no long, line string")
+    parsed = spark.sparkContext.accumulator(0)
+
+    @F.udf("string")
+    def counted(reason):
+        parsed.add(1)
+        return reason
+
+    parse = ingest.classify_lines
+    monkeypatch.setattr(ingest, "classify_lines", lambda *of: parse(*of).where("kind = 'data'").withColumn("reason", counted("reason")))
+    table = ingest.list_table(TableStore(spark, str(tmp_path)))
+    ingest.apply_deliveries(table, lines, LIST_EXPORT, spark.createDataFrame([], ANIME_LISTS))
+    assert parsed.value == 2
+    assert [tuple(r) for r in table.rows().collect()] == [(1, 2, 3, 4, 5, "Male", 20)]
+    assert [(r.line_no, r.line) for r in table.rejects().collect()] == [(3, text[2])]
